@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.operators.trees import Ensemble, Tree
+from payrisk.session import ship_package
 
 EXPLANATION_SCHEMA = ("transaction_id string, feature string, value double, shap double, "
                       "base_value double")
@@ -103,6 +104,7 @@ def explain(df: DataFrame, ens: Ensemble, id_col: str = "transaction_id",
     """One row per (transaction, feature): input value, Shapley value, base value."""
     names = features or ens.feature_names
     spark = df.sparkSession
+    ship_package(spark)
     shipped = spark.sparkContext.broadcast(ens)
     base = expected_value(ens)
 

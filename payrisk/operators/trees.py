@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from payrisk.session import ship_package
 
 # Largest ensemble (total nodes) that is compiled into a single expression.
 MAX_EXPRESSION_NODES = 4_000
@@ -221,6 +222,7 @@ def score(df: DataFrame, ens: Ensemble, threshold: float = 0.5,
 
 def _score_with_pandas(df: DataFrame, ens: Ensemble, names: list[str]) -> DataFrame:
     spark = df.sparkSession
+    ship_package(spark)
     shipped = spark.sparkContext.broadcast(ens)
     schema = df.schema.add("margin", "double")
 

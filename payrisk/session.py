@@ -57,3 +57,23 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Jobs that run Python on executors (Arrow-batched pandas functions) pickle
+    references to this package's functions; when the package is not
+    installed on the workers, a zip of it is distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_payrisk_shipped", False):
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="payrisk-pkg-")
+    base = os.path.join(staging, "payrisk")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    sc._payrisk_shipped = True

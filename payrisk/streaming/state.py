@@ -1,0 +1,108 @@
+"""Per-key state functions used with ``applyInPandasWithState``."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+HOUR_US = 3_600_000_000
+DAY_US = 24 * HOUR_US
+
+
+def first_arrival(key, batches, state):
+    """Emit the earliest copy of a transaction once; later copies are dropped."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["arrival_ts", "topic_partition", "topic_offset"], kind="mergesort")
+    state.update((True,))
+    yield pdf.head(1)
+
+
+VELOCITY_OUTPUT = ("transaction_id string, user_id bigint, event_time timestamp, "
+                   "arrival_ts timestamp, amount double, tx_count_1h bigint, "
+                   "amount_last_1h double, tx_count_24h bigint, amount_last_24h double, "
+                   "payload string")
+VELOCITY_STATE = ("t array<bigint>, ids array<string>, amt array<double>, "
+                  "arr array<bigint>, payload array<string>")
+
+
+def _to_us(s: pd.Series) -> np.ndarray:
+    return s.astype("datetime64[us]").astype("int64").to_numpy()
+
+
+def trailing_counts(t_sorted: np.ndarray, amt_sorted: np.ndarray, at: np.ndarray, span_us: int):
+    """Count and sum of rows with time in (x - span, x] for every x in ``at``."""
+    hi = np.searchsorted(t_sorted, at, side="right")
+    lo = np.searchsorted(t_sorted, at - span_us, side="right")
+    sums = np.array([amt_sorted[a:b].sum() for a, b in zip(lo, hi)], dtype="float64")
+    return hi - lo, sums
+
+
+def make_trailing_velocity(lateness_us: int):
+    """State function: trailing 1 h / 24 h velocity per holder, corrected for disorder.
+
+    New rows are emitted at once with everything known so far.  When a row
+    arrives out of order, rows already emitted whose windows contain it are
+    emitted again with corrected values, so the latest version of every row
+    is exact.  State keeps the holder's rows of the last day plus the
+    lateness limit and is evicted by event-time timeouts.
+    """
+    keep_us = DAY_US + 2 * lateness_us
+
+    def step(key, batches, state):
+        user = key[0]
+        if state.exists:
+            t0, ids0, a0, arr0, p0 = state.get
+            old = pd.DataFrame({"t": np.asarray(t0, dtype="int64"), "transaction_id": list(ids0),
+                                "amount": np.asarray(a0, dtype="float64"),
+                                "arr": np.asarray(arr0, dtype="int64"), "payload": list(p0)})
+        else:
+            old = pd.DataFrame({"t": np.array([], dtype="int64"), "transaction_id": [],
+                                "amount": np.array([], dtype="float64"),
+                                "arr": np.array([], dtype="int64"), "payload": []})
+        if state.hasTimedOut:
+            new = old.iloc[0:0]
+        else:
+            pdf = pd.concat(list(batches), ignore_index=True)
+            new = pd.DataFrame({"t": _to_us(pdf["event_time"]),
+                                "transaction_id": pdf["transaction_id"].astype(object),
+                                "amount": pdf["amount"].astype("float64"),
+                                "arr": _to_us(pdf["arrival_ts"]),
+                                "payload": pdf["payload"].astype(object)})
+        everything = pd.concat([old, new], ignore_index=True).sort_values(
+            ["t", "transaction_id"], kind="mergesort")
+        if not new.empty:
+            lo_t, hi_t = new["t"].min(), new["t"].max()
+            affected = everything[(everything["t"] >= lo_t) & (everything["t"] < hi_t + DAY_US)]
+            ts = everything["t"].to_numpy()
+            amts = everything["amount"].to_numpy()
+            at = affected["t"].to_numpy()
+            c1, s1 = trailing_counts(ts, amts, at, HOUR_US)
+            c24, s24 = trailing_counts(ts, amts, at, DAY_US)
+            yield pd.DataFrame({
+                "transaction_id": affected["transaction_id"].to_numpy(),
+                "user_id": np.full(len(affected), user, dtype="int64"),
+                "event_time": pd.to_datetime(at, unit="us"),
+                "arrival_ts": pd.to_datetime(affected["arr"].to_numpy(), unit="us"),
+                "amount": affected["amount"].to_numpy(),
+                "tx_count_1h": c1.astype("int64"), "amount_last_1h": s1,
+                "tx_count_24h": c24.astype("int64"), "amount_last_24h": s24,
+                "payload": affected["payload"].to_numpy(),
+            })
+        watermark = state.getCurrentWatermarkMs() * 1000
+        cutoff = watermark - keep_us if watermark > 0 else None
+        kept = everything if cutoff is None else everything[everything["t"] >= cutoff]
+        if kept.empty:
+            state.remove()
+            return
+        state.update((kept["t"].tolist(), kept["transaction_id"].tolist(),
+                      kept["amount"].tolist(), kept["arr"].tolist(), kept["payload"].tolist()))
+        expiry_ms = int((kept["t"].max() + keep_us) // 1000)
+        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+
+    return step
