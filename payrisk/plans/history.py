@@ -128,3 +128,102 @@ def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("recall", F.coalesce(
                 F.try_divide(F.col("flagged_fraud").cast("double"), F.col("frauds")), F.lit(0.0)))
             .drop("frauds"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with it.
+
+DISTINCT_HISTORY_CTE = """
+WITH h AS (
+  SELECT DISTINCT transaction_id, user_id, amount, terminal_id,
+         timezone('UTC', "timestamp") AS ts, tx_count_1h, target_fraud
+  FROM tx_history
+)"""
+
+USER_AMOUNT_PROFILES_SQL = DISTINCT_HISTORY_CTE + """
+SELECT user_id, count(*) AS tx_count, avg(amount) AS user_amount_mean,
+       stddev_samp(amount) AS user_amount_std
+FROM h WHERE user_id IS NOT NULL AND amount IS NOT NULL
+GROUP BY user_id
+"""
+
+AMOUNT_DEVIATION_SQL = DISTINCT_HISTORY_CTE + """,
+r AS (SELECT * FROM h WHERE user_id IS NOT NULL AND amount IS NOT NULL),
+p AS (SELECT user_id, avg(amount) AS m, coalesce(stddev_samp(amount), 0) AS s
+      FROM r GROUP BY user_id)
+SELECT transaction_id, user_id, amount, m AS user_amount_mean, s AS user_amount_std,
+       (amount - m) / (s + 0.000001) AS amount_z_score,
+       amount / (m + 0.000001) AS avg_diff_ratio
+FROM r JOIN p USING (user_id)
+"""
+
+TEMPORAL_FEATURES_SQL = """
+SELECT transaction_id, user_id, timezone('UTC', "timestamp") AS "timestamp",
+       hour(t) AS hour, isodow(t) - 1 AS day_of_week,
+       CASE WHEN isodow(t) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       sin(2 * pi() * hour(t) / 24) AS hour_sin, cos(2 * pi() * hour(t) / 24) AS hour_cos,
+       CASE WHEN hour(t) BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS is_high_risk_hr
+FROM (SELECT *, timezone('UTC', "timestamp") AS t FROM tx_history WHERE "timestamp" IS NOT NULL)
+"""
+
+TRAILING_HOUR_VELOCITY_SQL = DISTINCT_HISTORY_CTE + """,
+r AS (SELECT *, epoch_us(ts) AS us FROM h
+      WHERE user_id IS NOT NULL AND ts IS NOT NULL AND amount IS NOT NULL)
+SELECT transaction_id, user_id, ts AS "timestamp", amount,
+       count(*) OVER w1 AS tx_count_1h, sum(amount) OVER w1 AS hourly_sum,
+       count(*) OVER w24 AS tx_count_24h, sum(amount) OVER w24 AS amount_last_24h
+FROM r
+WINDOW w1 AS (PARTITION BY user_id ORDER BY us RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW),
+       w24 AS (PARTITION BY user_id ORDER BY us RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)
+"""
+
+CUMULATIVE_USER_VELOCITY_SQL = DISTINCT_HISTORY_CTE + """,
+r AS (SELECT * FROM h WHERE user_id IS NOT NULL AND ts IS NOT NULL AND amount IS NOT NULL)
+SELECT transaction_id, user_id, ts AS "timestamp", amount,
+       row_number() OVER w AS tx_count_1h, row_number() OVER w AS tx_count_24h,
+       sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS amount_last_1h
+FROM r
+WINDOW w AS (PARTITION BY user_id ORDER BY ts, transaction_id, amount)
+"""
+
+TERMINAL_FRAUD_RATES_SQL = DISTINCT_HISTORY_CTE + """
+SELECT terminal_id, count(*) AS tx_count,
+       count(*) FILTER (WHERE target_fraud = 1) AS fraud_count,
+       (count(*) FILTER (WHERE target_fraud = 1))::DOUBLE / count(*) AS terminal_fraud_rate
+FROM h WHERE terminal_id IS NOT NULL
+GROUP BY terminal_id
+"""
+
+TRANSACTION_DEDUPE_SQL = """
+SELECT transaction_id, user_id, amount, terminal_id, "timestamp", tx_count_1h, target_fraud
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY transaction_id
+      ORDER BY "timestamp" NULLS LAST, amount NULLS LAST, user_id NULLS LAST,
+               terminal_id NULLS FIRST, tx_count_1h NULLS FIRST, target_fraud NULLS FIRST) AS rn
+  FROM tx_history)
+WHERE rn = 1
+"""
+
+RULE_BACKTEST_SQL = DISTINCT_HISTORY_CTE + """,
+r AS (SELECT * FROM h WHERE user_id IS NOT NULL AND ts IS NOT NULL AND amount IS NOT NULL),
+b AS (SELECT user_id, date_trunc('hour', ts) AS hb, count(transaction_id) AS bv,
+             sum(amount::DECIMAL(18,2)) AS bs
+      FROM r GROUP BY ALL),
+f AS (
+  SELECT r.target_fraud,
+         b.bv > 5 AS r1, b.bs > 2000 AS r2, r.amount < 5 AND b.bv > 1 AS r3,
+         (hour(r.ts) >= 23 OR hour(r.ts) <= 5) AND (r.amount > 1000 OR b.bv > 2) AS r4,
+         r.amount >= 900 AND r.amount < 1000 AS r5, r.amount > 4500 AS r6
+  FROM r JOIN b ON r.user_id = b.user_id AND date_trunc('hour', r.ts) = b.hb),
+g AS (SELECT *, r1 OR r2 OR r3 OR r4 OR r5 OR r6 AS "any" FROM f),
+u AS (
+  UNPIVOT g ON r1, r2, r3, r4, r5, r6, "any" INTO NAME rule VALUE fired)
+SELECT rule, count(*) FILTER (WHERE fired) AS flagged,
+       count(*) FILTER (WHERE fired AND target_fraud = 1) AS flagged_fraud,
+       coalesce((count(*) FILTER (WHERE fired AND target_fraud = 1))::DOUBLE
+                / nullif(count(*) FILTER (WHERE fired), 0), 0) AS precision,
+       coalesce((count(*) FILTER (WHERE fired AND target_fraud = 1))::DOUBLE
+                / nullif(count(*) FILTER (WHERE target_fraud = 1), 0), 0) AS recall
+FROM u GROUP BY rule
+"""

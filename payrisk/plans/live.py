@@ -246,3 +246,198 @@ def shap_explanations(spark: SparkSession, root: str) -> DataFrame:
 def top_contributions(spark: SparkSession, root: str) -> DataFrame:
     ens = stored_ensemble(spark, root)
     return explain.top_contributions(shap_explanations(spark, root), ens.feature_names)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+PARSED_MESSAGES_CTE = r"""
+WITH m0 AS (
+  SELECT topic_partition, topic_offset, timezone('UTC', arrival_ts) AS arrival_ts, msg_key,
+         value,
+         coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS ok
+  FROM tx_messages),
+m AS (SELECT *, CASE WHEN ok THEN value END AS v FROM m0),
+p AS (
+  SELECT *,
+    CASE WHEN json_type(v, '$.transaction_id') = 'VARCHAR'
+         THEN v ->> '$.transaction_id' END AS transaction_id,
+    CASE WHEN json_type(v, '$.user_id') IN ('BIGINT', 'UBIGINT')
+         THEN (v ->> '$.user_id')::BIGINT END AS user_id,
+    CASE WHEN json_type(v, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN (v ->> '$.amount')::DOUBLE END AS amount,
+    CASE WHEN json_type(v, '$.timestamp') = 'VARCHAR'
+         THEN v ->> '$.timestamp' END AS timestamp_text,
+    CASE WHEN json_type(v, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN (v ->> '$.lat')::DOUBLE END AS lat,
+    CASE WHEN json_type(v, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN (v ->> '$.lon')::DOUBLE END AS lon,
+    CASE WHEN json_type(v, '$.ip_address') = 'VARCHAR'
+         THEN v ->> '$.ip_address' END AS ip_address,
+    CASE WHEN json_type(v, '$.device_id') = 'VARCHAR'
+         THEN v ->> '$.device_id' END AS device_id,
+    CASE WHEN json_type(v, '$.merchant_id') = 'VARCHAR'
+         THEN v ->> '$.merchant_id' END AS merchant_id,
+    CASE WHEN json_type(v, '$.terminal_id') IN ('BIGINT', 'UBIGINT')
+         THEN (v ->> '$.terminal_id')::BIGINT END AS terminal_id
+  FROM m),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(timestamp_text,
+                                '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+         THEN try_cast(replace(timestamp_text, ' ', 'T') AS TIMESTAMP) END AS event_time,
+    CASE WHEN NOT ok THEN 'malformed'
+         WHEN transaction_id IS NULL OR transaction_id = '' THEN 'missing_id' END AS reason
+  FROM p),
+accepted AS (SELECT * FROM parsed WHERE reason IS NULL),
+first_arrivals AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                 ORDER BY arrival_ts, topic_partition, topic_offset) AS rn
+    FROM accepted) WHERE rn = 1),
+scoring AS (
+  SELECT *, epoch_us(event_time) AS us FROM first_arrivals
+  WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND amount IS NOT NULL
+    AND arrival_ts <= event_time + INTERVAL 1 MINUTE)"""
+
+MESSAGE_PARSE_SQL = PARSED_MESSAGES_CTE + """
+SELECT topic_partition, topic_offset, arrival_ts, transaction_id, user_id, amount, event_time,
+       lat, lon, ip_address, device_id, merchant_id, terminal_id
+FROM parsed
+"""
+
+MESSAGE_REJECTS_SQL = PARSED_MESSAGES_CTE + """
+SELECT topic_partition, topic_offset, arrival_ts, msg_key, value, reason
+FROM parsed WHERE reason IS NOT NULL
+"""
+
+GATEWAY_INGEST_SQL = PARSED_MESSAGES_CTE + """
+SELECT topic_partition, topic_offset, arrival_ts, transaction_id, user_id, amount, event_time,
+       timestamp_text, lat, lon, ip_address, device_id, merchant_id, terminal_id
+FROM accepted
+"""
+
+REDELIVERY_DEDUPE_SQL = PARSED_MESSAGES_CTE + """
+SELECT transaction_id, topic_partition, topic_offset, arrival_ts, user_id, amount, event_time,
+       timestamp_text, lat, lon, ip_address, device_id, merchant_id, terminal_id
+FROM first_arrivals
+"""
+
+TRAILING_VELOCITY_CTE = PARSED_MESSAGES_CTE + """,
+velocity AS (
+  SELECT *, count(*) OVER w1 AS tx_count_1h, sum(amount) OVER w1 AS amount_last_1h,
+         count(*) OVER w24 AS tx_count_24h, sum(amount) OVER w24 AS amount_last_24h
+  FROM scoring
+  WINDOW w1 AS (PARTITION BY user_id ORDER BY us
+                RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW),
+         w24 AS (PARTITION BY user_id ORDER BY us
+                 RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW))"""
+
+STREAM_TRAILING_VELOCITY_SQL = TRAILING_VELOCITY_CTE + """
+SELECT transaction_id, user_id, event_time, arrival_ts, amount, tx_count_1h, amount_last_1h,
+       tx_count_24h, amount_last_24h
+FROM velocity
+"""
+
+SERVING_FEATURE_VECTORS_SQL = TRAILING_VELOCITY_CTE + """,
+h AS (SELECT DISTINCT * FROM tx_history),
+prof AS (SELECT user_id, avg(amount) AS m FROM h
+         WHERE user_id IS NOT NULL AND amount IS NOT NULL GROUP BY user_id),
+f AS (SELECT v.*, coalesce(prof.m, 100.0) AS mean FROM velocity v LEFT JOIN prof USING (user_id))
+SELECT transaction_id, amount,
+       sin(2 * pi() * hour(event_time) / 24) AS hour_sin,
+       cos(2 * pi() * hour(event_time) / 24) AS hour_cos,
+       isodow(event_time) - 1 AS day_of_week,
+       CASE WHEN isodow(event_time) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       tx_count_1h, 24 * tx_count_1h AS tx_count_24h, amount_last_1h,
+       mean AS user_amount_mean, 0.5 * mean AS user_amount_std,
+       CASE WHEN 0.5 * mean = 0 THEN 0 ELSE (amount - mean) / (0.5 * mean) END AS amount_z_score,
+       CASE WHEN mean = 0 THEN 0 ELSE amount / mean END AS avg_diff_ratio,
+       0.05 AS terminal_fraud_rate, amount * tx_count_1h AS amount_x_tx_count
+FROM f
+"""
+
+TRAVEL_DISTANCE_FLAGS_SQL = PARSED_MESSAGES_CTE + """,
+g AS (SELECT transaction_id, lat, lon,
+             radians(39.8) AS p1, radians(-98.6) AS l1,
+             radians(coalesce(lat, 39.8)) AS p2, radians(coalesce(lon, -98.6)) AS l2
+      FROM scoring),
+a AS (SELECT *, least(pow(sin((p2 - p1) / 2), 2)
+                      + cos(p1) * cos(p2) * pow(sin((l2 - l1) / 2), 2), 1.0) AS a FROM g)
+SELECT transaction_id, lat, lon, 2 * 6371 * atan2(sqrt(a), sqrt(1 - a)) AS distance_from_center,
+       2 * 6371 * atan2(sqrt(a), sqrt(1 - a)) > 20000 AS is_impossible_travel
+FROM a
+"""
+
+SHARED_DEVICE_USERS_SQL = PARSED_MESSAGES_CTE + """
+SELECT device_id, count(DISTINCT user_id) AS user_count, count(*) AS tx_count
+FROM scoring WHERE device_id IS NOT NULL
+GROUP BY device_id HAVING count(DISTINCT user_id) >= 2
+"""
+
+SHARED_IP_USERS_SQL = PARSED_MESSAGES_CTE + """
+SELECT ip_address, count(DISTINCT user_id) AS user_count, count(*) AS tx_count
+FROM scoring WHERE ip_address IS NOT NULL
+GROUP BY ip_address HAVING count(DISTINCT user_id) >= 2
+"""
+
+ENTITY_RING_RISK_SQL = PARSED_MESSAGES_CTE + """,
+d AS (SELECT device_id FROM scoring WHERE device_id IS NOT NULL
+      GROUP BY device_id HAVING count(DISTINCT user_id) >= 2),
+i AS (SELECT ip_address FROM scoring WHERE ip_address IS NOT NULL
+      GROUP BY ip_address HAVING count(DISTINCT user_id) >= 2),
+f AS (
+  SELECT s.transaction_id, s.user_id, s.device_id, s.ip_address, s.merchant_id,
+         s.device_id IN (SELECT device_id FROM d) AS sd,
+         s.ip_address IN (SELECT ip_address FROM i) AS si,
+         coalesce(starts_with(s.merchant_id, 'M_00'), false) AS rm
+  FROM scoring s)
+SELECT transaction_id, user_id, device_id, ip_address, merchant_id,
+       coalesce(sd, false) AS shared_device, coalesce(si, false) AS shared_ip,
+       rm AS risky_merchant,
+       CASE WHEN coalesce(sd, false) OR coalesce(si, false) OR rm THEN 1 ELSE 0 END
+         AS is_ring_fraud,
+       concat_ws('; ', CASE WHEN sd THEN 'Shared Device' END, CASE WHEN si THEN 'Shared IP' END,
+                 CASE WHEN rm THEN 'High Risk Merchant' END) AS ring_reason
+FROM f
+"""
+
+HOURLY_SHARED_ENTITIES_SQL = PARSED_MESSAGES_CTE + """,
+e AS (SELECT date_trunc('hour', event_time) AS hour_start, 'device' AS entity_type,
+             device_id AS entity, user_id FROM scoring WHERE device_id IS NOT NULL
+      UNION ALL
+      SELECT date_trunc('hour', event_time), 'ip', ip_address, user_id
+      FROM scoring WHERE ip_address IS NOT NULL)
+SELECT hour_start, entity_type, entity, count(DISTINCT user_id) AS user_count,
+       count(*) AS tx_count
+FROM e GROUP BY ALL HAVING count(DISTINCT user_id) >= 2
+"""
+
+AMOUNT_DRIFT_BY_HOUR_SQL = PARSED_MESSAGES_CTE + """,
+d AS (SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS rows,
+             avg(amount) AS current_mean, 50.0 AS baseline_mean
+      FROM scoring GROUP BY 1)
+SELECT *, abs(current_mean - 50.0) / 50.0 AS drift_score,
+       CASE WHEN abs(current_mean - 50.0) / 50.0 > 1.0 THEN 'DRIFT_CRITICAL'
+            WHEN abs(current_mean - 50.0) / 50.0 > 0.5 THEN 'DRIFT_WARNING'
+            ELSE 'OK' END AS status
+FROM d
+"""
+
+TREE_MODEL_NODES_SQL = """
+WITH n AS (
+  SELECT tree_id, unnest(range(len(left_children))) AS i, left_children, right_children,
+         split_indices, split_conditions, default_left, sum_hessian
+  FROM tree_model),
+names AS (SELECT feature_names FROM model_meta)
+SELECT tree_id, i::INTEGER AS node_id, left_children[i + 1] = -1 AS is_leaf,
+       CASE WHEN left_children[i + 1] <> -1 THEN left_children[i + 1] END AS left_child,
+       CASE WHEN left_children[i + 1] <> -1 THEN right_children[i + 1] END AS right_child,
+       CASE WHEN left_children[i + 1] <> -1 THEN split_indices[i + 1] END AS feature_index,
+       CASE WHEN left_children[i + 1] <> -1
+            THEN (SELECT feature_names[split_indices[i + 1] + 1] FROM names) END AS feature_name,
+       CASE WHEN left_children[i + 1] <> -1 THEN split_conditions[i + 1] END AS split_value,
+       CASE WHEN left_children[i + 1] <> -1 THEN default_left[i + 1] = 1 END AS default_left,
+       CASE WHEN left_children[i + 1] = -1 THEN split_conditions[i + 1] END AS leaf_value,
+       sum_hessian[i + 1] AS cover
+FROM n
+"""

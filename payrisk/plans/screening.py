@@ -53,3 +53,86 @@ def detections_log_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the upload's detections to a fresh detections log and return them."""
     log_path = job_folder(spark, "detections-log")
     return screen_and_log(tables.uploads(spark, root), log_path, "uploads")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+CLEANED_UPLOADS_CTE = r"""
+WITH u AS (SELECT *, regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS t FROM uploads),
+c AS (
+  SELECT transaction_id, user_id, amount,
+         CASE
+           WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+             THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+           WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+             THEN try_strptime(t, '%Y-%m-%dT%H:%M:%S')
+           WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}')
+             THEN try_strptime(t, '%Y-%m-%d %H:%M')
+           WHEN regexp_full_match(t, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
+             THEN try_strptime(t, '%d/%m/%Y %H:%M')
+         END AS event_time,
+         tx_count_1h, is_fraud, notes
+  FROM u),
+clean AS (SELECT * FROM c
+          WHERE event_time IS NOT NULL AND amount IS NOT NULL AND user_id IS NOT NULL)"""
+
+UPLOAD_CLEANING_SQL = CLEANED_UPLOADS_CTE + """
+SELECT * FROM clean
+"""
+
+HOURLY_USER_BURSTS_SQL = CLEANED_UPLOADS_CTE + """
+SELECT user_id, date_trunc('hour', event_time) AS hour_bucket,
+       count(transaction_id) AS batch_velocity, count(*) AS batch_rows,
+       sum(amount::DECIMAL(18,2))::DECIMAL(18,2) AS batch_sum
+FROM clean GROUP BY ALL
+"""
+
+SCREENING_FLAGS_CTE = CLEANED_UPLOADS_CTE + """,
+b AS (SELECT user_id, date_trunc('hour', event_time) AS hour_bucket,
+             count(transaction_id) AS batch_velocity,
+             sum(amount::DECIMAL(18,2))::DECIMAL(18,2) AS batch_sum
+      FROM clean GROUP BY ALL),
+f0 AS (
+  SELECT clean.*, hour(event_time) AS hour, b.hour_bucket, b.batch_velocity, b.batch_sum
+  FROM clean JOIN b ON clean.user_id = b.user_id
+                   AND date_trunc('hour', clean.event_time) = b.hour_bucket),
+f1 AS (
+  SELECT *, batch_velocity > 5 AS r1, batch_sum > 2000 AS r2,
+         amount < 5 AND batch_velocity > 1 AS r3,
+         (hour >= 23 OR hour <= 5) AND (amount > 1000 OR batch_velocity > 2) AS r4,
+         amount >= 900 AND amount < 1000 AS r5, amount > 4500 AS r6
+  FROM f0),
+flags AS (
+  SELECT *, coalesce(nullif(concat_ws(', ',
+           CASE WHEN r1 THEN 'High velocity (Batch: ' || batch_velocity || ' tx/hr)' END,
+           CASE WHEN r2 THEN 'High aggregate volume (Batch: $' || batch_sum::VARCHAR || '/hr)' END,
+           CASE WHEN r3 THEN 'Possible card testing' END,
+           CASE WHEN r4 THEN 'Suspicious activity during high-risk hours' END,
+           CASE WHEN r5 THEN 'Max limit avoidance (Structuring)' END,
+           CASE WHEN r6 THEN 'High-value transaction (>$4.5k)' END), ''), 'Normal')
+         AS fraud_reason
+  FROM f1)"""
+
+SCREENING_RULE_FLAGS_SQL = SCREENING_FLAGS_CTE + """
+SELECT transaction_id, user_id, amount, event_time, hour, hour_bucket, batch_velocity,
+       batch_sum, r1, r2, r3, r4, r5, r6, fraud_reason
+FROM flags
+"""
+
+UPLOAD_SCREENING_SQL = SCREENING_FLAGS_CTE + """,
+m AS (SELECT user_id, avg(amount) AS avg_amount FROM clean GROUP BY user_id),
+s AS (
+  SELECT transaction_id, flags.user_id, amount, event_time, tx_count_1h, is_fraud, notes, hour,
+         CASE WHEN hour BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS is_high_risk_hr, avg_amount,
+         CASE WHEN avg_amount = 0 THEN NULL ELSE amount / avg_amount END AS avg_diff_ratio,
+         hour_bucket, batch_velocity, batch_sum, 1 AS target_fraud, fraud_reason
+  FROM flags JOIN m ON flags.user_id = m.user_id
+  WHERE (r1 OR r2 OR r3 OR r4 OR r5 OR r6) AND transaction_id IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY transaction_id
+      ORDER BY event_time NULLS LAST, amount NULLS LAST, user_id NULLS LAST,
+               tx_count_1h NULLS FIRST, is_fraud NULLS FIRST, notes NULLS FIRST) AS rn
+  FROM s)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+"""
