@@ -90,3 +90,13 @@ def label_balance(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) ->
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("target_fraud") == 1).alias("fraud"),
                  F.count_if(F.col("target_fraud") == 0).alias("normal")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+FEEDBACK_WINDOW_READ_SQL = """
+SELECT transaction_id, amount, is_fraud::INTEGER AS target_fraud, features_json,
+       timezone('UTC', scored_at) AS scored_at
+FROM feedback_labels
+WHERE scored_at >= TIMESTAMPTZ '2025-06-09 00:00:00+00'
+"""
