@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 from payrisk.session import ship_package
 
 # Largest ensemble (total nodes) that is compiled into a single expression.
@@ -224,7 +225,7 @@ def _score_with_pandas(df: DataFrame, ens: Ensemble, names: list[str]) -> DataFr
     spark = df.sparkSession
     ship_package(spark)
     shipped = spark.sparkContext.broadcast(ens)
-    schema = df.schema.add("margin", "double")
+    schema = StructType(list(df.schema.fields) + [StructField("margin", DoubleType())])
 
     def run(batches):
         model = shipped.value
