@@ -43,16 +43,17 @@ def trailing_counts(t_sorted: np.ndarray, amt_sorted: np.ndarray, at: np.ndarray
     return hi - lo, sums
 
 
-def make_trailing_velocity(lateness_us: int):
+def make_trailing_velocity(lateness_us: int, lag_us: int = 0):
     """State function: trailing 1 h / 24 h velocity per holder, corrected for disorder.
 
     New rows are emitted at once with everything known so far.  When a row
     arrives out of order, rows already emitted whose windows contain it are
     emitted again with corrected values, so the latest version of every row
     is exact.  State keeps the holder's rows of the last day plus the
-    lateness limit and is evicted by event-time timeouts.
+    lateness limit and the tolerated lag between topic partitions, and is
+    evicted by timeouts on the arrival-time watermark.
     """
-    keep_us = DAY_US + 2 * lateness_us
+    keep_us = DAY_US + 2 * lateness_us + lag_us
 
     def step(key, batches, state):
         user = key[0]
