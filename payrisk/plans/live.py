@@ -174,6 +174,21 @@ def shadow_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "transaction_id", "is_fraud", "fraud_reason", "model_prediction", "would_flag")
 
 
+def suppressed_model_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How many model hits the shadow verdict let through."""
+    return verdicts.suppressed_model_hits(verdicts.shadow_verdict(checked_rows(spark, root)))
+
+
+def live_user_velocity_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per holder: scored payments and the highest trailing one-hour count and amount."""
+    vel = add_trailing_velocity(scoring_input(spark, root))
+    return (vel.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.max("tx_count_1h").alias("peak_tx_count_1h"),
+                 F.max("amount_last_1h").alias("peak_amount_last_1h"),
+                 F.max("tx_count_24h").alias("peak_tx_count_24h")))
+
+
 RECENT_COLUMNS = ["rank", "transaction_id", "user_id", "amount", "event_time", "is_fraud",
                   "fraud_reason", "lat", "lon", "ip_address", "distance_from_center"]
 
