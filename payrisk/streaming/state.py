@@ -9,20 +9,6 @@ HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
 
 
-def first_arrival(key, batches, state):
-    """Emit the earliest copy of a transaction once; later copies are dropped."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["arrival_ts", "topic_partition", "topic_offset"], kind="mergesort")
-    state.update((True,))
-    yield pdf.head(1)
-
-
 VELOCITY_OUTPUT = ("transaction_id string, user_id bigint, event_time timestamp, "
                    "arrival_ts timestamp, amount double, tx_count_1h bigint, "
                    "amount_last_1h double, tx_count_24h bigint, amount_last_24h double, "
