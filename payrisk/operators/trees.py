@@ -125,7 +125,7 @@ def node_table(trees: DataFrame, meta: DataFrame) -> DataFrame:
         inner(F.col("n.left_children")).alias("left_child"),
         inner(F.col("n.right_children")).alias("right_child"),
         inner(F.col("n.split_indices")).alias("feature_index"),
-        inner(F.element_at(name_array, F.col("n.split_indices") + 1)).alias("feature_name"),
+        inner(F.try_element_at(name_array, F.col("n.split_indices") + 1)).alias("feature_name"),
         inner(F.col("n.split_conditions")).alias("split_value"),
         inner(F.col("n.default_left") == 1).alias("default_left"),
         F.when(is_leaf, F.col("n.split_conditions")).alias("leaf_value"),

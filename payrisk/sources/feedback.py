@@ -35,14 +35,16 @@ def _number(v: Column) -> Column:
     return F.when(ok, F.call_function("variant_get", v, F.lit("$"), F.lit("double")))
 
 
-def snapshot_columns(features_json: Column) -> dict[str, Column]:
-    """Snapshot keys matched case-insensitively to the output columns, as doubles."""
-    m = F.from_json(features_json, "map<string,variant>")
-    out = {}
-    for name in SNAPSHOT_OUTPUT:
-        hits = F.map_values(F.map_filter(m, _key_is(name)))
-        out[name] = _number(F.element_at(hits, 1))
-    return out
+# The key each output column is written under by the scorer (components in upper case).
+CANONICAL_KEYS = {name: (name.upper() if name.startswith("v") else name)
+                  for name in SNAPSHOT_OUTPUT}
+
+# Texts the fast parse cannot read exactly: a key matching an output column
+# only when case is ignored, or a quoted non-finite number (a string, not a
+# number, yet read as one by a double field).
+IRREGULAR_SNAPSHOT_PATTERN = (
+    '"(?!(?:' + "|".join(CANONICAL_KEYS.values()) + ')")(?i:'
+    + "|".join(SNAPSHOT_OUTPUT) + r')"\s*:' + r'|:\s*"[+-]?(?:NaN|Infinity)"')
 
 
 def _key_is(name: str):
@@ -52,9 +54,27 @@ def _key_is(name: str):
 
 
 def expand_snapshot(df: DataFrame) -> DataFrame:
-    """Unpack ``features_json`` into lower-case double columns; drop it and ``scored_at``."""
-    return (df.withColumns(snapshot_columns(F.col("features_json")))
-            .drop("features_json", "scored_at"))
+    """Unpack ``features_json`` into lower-case double columns; drop it and ``scored_at``.
+
+    Snapshot keys match the output columns case-insensitively; a key that is
+    absent, null or not a JSON number gives NULL.  Canonically named keys are
+    read with one native parse into double fields (which reject strings,
+    booleans and nested values); only irregular texts go through a map of
+    JSON values with an explicit type check per key.
+    """
+    text = F.col("features_json")
+    schema = ", ".join(f"`{k}` double" for k in CANONICAL_KEYS.values())
+    parsed = (df.withColumn("_fast", F.from_json(text, schema))
+              .withColumn("_irregular", F.coalesce(text.rlike(IRREGULAR_SNAPSHOT_PATTERN),
+                                                   F.lit(False))))
+    cols = {}
+    for name in SNAPSHOT_OUTPUT:
+        entries = F.from_json(text, "map<string,variant>")
+        slow = _number(F.try_element_at(F.map_values(F.map_filter(entries, _key_is(name))),
+                                          F.lit(1)))
+        cols[name] = (F.when(F.col("_irregular"), slow)
+                      .otherwise(F.col("_fast")[CANONICAL_KEYS[name]]))
+    return parsed.withColumns(cols).drop("_fast", "_irregular", "features_json", "scored_at")
 
 
 def snapshot_json(df: DataFrame) -> Column:

@@ -48,3 +48,29 @@ def test_training_fetch_prefers_history(spark, scale):
     hist_ids = {r[0] for r in tables.history(spark, root).select("transaction_id").collect()}
     for r in out.select("transaction_id", "source").collect():
         assert (r.source == "history") == (r.transaction_id in hist_ids)
+
+
+def test_snapshot_expansion_of_irregular_texts(spark):
+    # Made-up snapshots for the test: odd key case, quoted numbers and
+    # non-finite strings, nested values, a truncated text and a non-object.
+    texts = [
+        '{"HOUR_SIN": 0.5, "v1": 2, "V2": "3", "tx_count_1h": null}',
+        '{"hour_cos": "NaN", "avg_diff_ratio": NaN, "amount_z_score": {"a": 1}}',
+        '{"Hour_Sin": 1, "is_weekend": true, "V28": [1]}',
+        '{"hour_sin": 0.25',
+        '[1, 2]',
+        None,
+        '{"tx_count_24h": 48, "amount": 12.5, "V10": -1.5e2}',
+    ]
+    rows = [(f"t{i}", 1.0, 0, t, None) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "transaction_id string, amount double, target_fraud int, "
+                                     "features_json string, scored_at timestamp")
+    got = {r.transaction_id: r for r in fb.expand_snapshot(df).collect()}
+    for i, t in enumerate(texts):
+        want = expand_in_python(t)
+        for c, v in want.items():
+            g = got[f"t{i}"][c]
+            if v is not None and math.isnan(v):
+                assert g is not None and math.isnan(g), (i, c, g)
+            else:
+                assert g == v, (i, c, g, v)
