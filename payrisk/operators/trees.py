@@ -9,8 +9,9 @@ feature, rounded to float32, is below the split; a missing feature follows
 ``default_left``.
 
 The model, not the data, is brought to the driver (its size is checked).
-Small ensembles are compiled into one native expression that Spark evaluates
-inside generated code; large ones are scored with NumPy over Arrow batches.
+Tiny ensembles are compiled into one native expression; larger ones are
+scored by a vectorised NumPy traversal in an Arrow-batched UDF that receives
+only the feature columns.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ import re
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+
 from payrisk.session import ship_package
 
 # Largest ensemble (total nodes) that is compiled into a single expression.
-MAX_EXPRESSION_NODES = 4_000
+# Beyond a few dozen nodes the generated method grows too large for the JIT,
+# and the vectorised NumPy traversal is measurably faster.
+MAX_EXPRESSION_NODES = 64
 # Largest ensemble (total nodes) that may be brought to the driver at all.
 MAX_MODEL_NODES = 5_000_000
 
@@ -210,28 +214,29 @@ def score(df: DataFrame, ens: Ensemble, threshold: float = 0.5,
     """
     names = features or ens.feature_names
     check_features(ens, len(names))
+    features_in = [F.col(c).cast("double") for c in names]
     if ens.node_count <= MAX_EXPRESSION_NODES:
-        margin = margin_expression(ens, [F.col(c).cast("double") for c in names])
-        out = df.withColumn("margin", margin)
+        out = df.withColumn("margin", margin_expression(ens, features_in))
     else:
-        out = _score_with_pandas(df, ens, names)
+        out = df.withColumn("margin", margin_udf(df.sparkSession, ens)(*features_in))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
     return (out.withColumn("fraud_probability", prob)
             .withColumn("model_prediction",
                         (F.col("fraud_probability") > threshold).cast("int")))
 
 
-def _score_with_pandas(df: DataFrame, ens: Ensemble, names: list[str]) -> DataFrame:
-    spark = df.sparkSession
+def margin_udf(spark, ens: Ensemble):
+    """A vectorised (Arrow-batched) UDF computing margins from the feature columns.
+
+    Only the feature columns cross to Python; the ensemble travels once as a
+    broadcast of dense NumPy arrays.
+    """
     ship_package(spark)
     shipped = spark.sparkContext.broadcast(ens)
-    schema = StructType(list(df.schema.fields) + [StructField("margin", DoubleType())])
 
-    def run(batches):
-        model = shipped.value
-        for pdf in batches:
-            x = pdf[names].astype("float64").to_numpy()
-            pdf["margin"] = numpy_margin(model, x)
-            yield pdf
+    @F.pandas_udf("double")
+    def margin(*features: pd.Series) -> pd.Series:
+        x = np.column_stack([f.to_numpy(dtype="float64", na_value=np.nan) for f in features])
+        return pd.Series(numpy_margin(shipped.value, x))
 
-    return df.mapInPandas(run, schema)
+    return margin

@@ -101,10 +101,11 @@ def test_expression_numpy_and_reference_scorers_agree(spark):
         assert scored[tid].model_prediction == int(p > 0.5)
 
 
-def test_large_models_score_through_pandas(spark, monkeypatch):
+def test_expression_and_vectorised_scorers_agree(spark, monkeypatch):
     root = data_dir("sf0.01")
     ens = live.stored_ensemble(spark, root)
     rows = live.serving_feature_vectors(spark, root)
+    monkeypatch.setattr(trees, "MAX_EXPRESSION_NODES", 10 ** 6)
     native = {r.transaction_id: r.margin for r in trees.score(rows, ens).collect()}
     monkeypatch.setattr(trees, "MAX_EXPRESSION_NODES", 0)
     batched = {r.transaction_id: r.margin for r in trees.score(rows, ens).collect()}
