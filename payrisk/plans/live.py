@@ -18,6 +18,7 @@ from payrisk.functions import temporal
 from payrisk.operators import entities, explain, profiles, trees, velocity, verdicts, views
 from payrisk.operators.dedupe import asc_nulls_last, keep_first
 from payrisk.plans.history import distinct_history
+from payrisk.session import materialize
 from payrisk.sources import messages as msg
 from payrisk.sources import tables
 
@@ -101,10 +102,10 @@ def history_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.user_profiles(distinct_history(spark, root, "user_id", "amount"))
 
 
-def serving_rows(spark: SparkSession, root: str) -> DataFrame:
+def serving_rows(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Scoring input with velocity and serving features (all payload columns kept)."""
-    rows = first_arrivals(accepted_messages(spark, root))
-    vel = add_trailing_velocity(on_time(rows)).drop("tx_count_24h")
+    rows = rows if rows is not None else scoring_input(spark, root)
+    vel = add_trailing_velocity(rows).drop("tx_count_24h")
     return add_serving_features(vel, history_profiles(spark, root))
 
 
@@ -159,10 +160,18 @@ VERDICT_COLUMNS = ["transaction_id", "user_id", "amount", "event_time", "arrival
 
 
 def checked_rows(spark: SparkSession, root: str, ens: trees.Ensemble | None = None) -> DataFrame:
-    """Serving rows with model score, travel and entity checks."""
+    """Serving rows with model score, travel and entity checks.
+
+    The deduplicated scoring input feeds three branches (features, shared
+    devices, shared IPs); it is written once under the session's checkpoint
+    folder so the topic is parsed and deduplicated once, not three times.
+    """
     ens = ens or stored_ensemble(spark, root)
-    rows = trees.score(serving_rows(spark, root), ens)
-    return add_entity_risk(verdicts.travel_flags(rows))
+    base = materialize(scoring_input(spark, root), "scoring-input")
+    rows = trees.score(serving_rows(spark, root, base), ens)
+    devices = entities.shared_entity(base, "device_id")
+    ips = entities.shared_entity(base, "ip_address")
+    return entities.entity_risk(verdicts.travel_flags(rows), devices, ips)
 
 
 def model_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -77,3 +77,16 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     sc._payrisk_shipped = True
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Used where one intermediate result feeds several branches of a job: the
+    branches then scan compact, column-pruned files instead of recomputing
+    the intermediate, and the lineage is cut.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
