@@ -19,17 +19,12 @@ def asc_nulls_last(c: Column | str) -> list[Column]:
     return [c.isNull(), c]
 
 
-def desc_nulls_last(c: Column | str) -> list[Column]:
-    c = F.col(c) if isinstance(c, str) else c
-    return [c.isNull(), -c]
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the row smallest in ``order`` (a list of sort keys).
 
-    Sort keys compare ascending; build them with ``asc_nulls_last`` /
-    ``desc_nulls_last`` (numeric) for other orders.  Rows equal in every sort
-    key are interchangeable, so the remaining columns break ties.
+    Sort keys compare ascending (``asc_nulls_last`` puts NULLs last; negate a
+    numeric key for descending order).  Rows equal in every sort key are
+    interchangeable, so the remaining columns break ties.
     """
     payload = [c for c in df.columns if c not in keys]
     sort_fields = [o.alias(f"_k{i}") for i, o in enumerate(order)]
@@ -37,8 +32,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return (df.groupBy(*keys).agg(best)
             .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
             .select(*df.columns))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical repeated rows count once."""
-    return df.dropDuplicates()

@@ -240,3 +240,38 @@ def margin_udf(spark, ens: Ensemble):
         return pd.Series(numpy_margin(shipped.value, x))
 
     return margin
+
+
+def read_tree_model_json(spark, path: str):
+    """Read a boosted-tree model saved as JSON into (tree table, header table).
+
+    The file holds ``learner.gradient_booster.model.trees`` (per-tree node
+    arrays) and ``learner.learner_model_param`` (``base_score``,
+    ``num_feature``) plus optional ``learner.feature_names``.  The result has
+    the shapes of the stored ensemble tables, so ``load_ensemble``,
+    ``node_table`` and the scorers apply unchanged.
+    """
+    doc = spark.read.option("multiLine", True).json(path)
+    learner = F.col("learner")
+    trees = doc.select(F.posexplode(learner["gradient_booster"]["model"]["trees"]).alias("i", "t"))
+    tree_df = trees.select(
+        F.coalesce(F.col("t.id"), F.col("i")).cast("int").alias("tree_id"),
+        F.col("t.left_children").cast("array<int>").alias("left_children"),
+        F.col("t.right_children").cast("array<int>").alias("right_children"),
+        F.col("t.split_indices").cast("array<int>").alias("split_indices"),
+        F.col("t.split_conditions").cast("array<double>").alias("split_conditions"),
+        F.col("t.default_left").cast("array<int>").alias("default_left"),
+        F.col("t.sum_hessian").cast("array<double>").alias("sum_hessian"))
+    names = (learner["feature_names"] if "feature_names" in doc.select("learner.*").columns
+             else F.lit(None).cast("array<string>"))
+    fields = doc.select("learner.*").columns
+    objective = (learner["objective"]["name"].cast("string") if "objective" in fields
+                 else F.lit("binary:logistic"))
+    meta_df = doc.select(
+        F.lit("json-model").alias("model_id"),
+        objective.alias("objective"),
+        learner["learner_model_param"]["base_score"].cast("string").alias("base_score"),
+        learner["learner_model_param"]["num_feature"].cast("string").alias("num_feature"),
+        F.size(learner["gradient_booster"]["model"]["trees"]).alias("num_trees"),
+        names.alias("feature_names"))
+    return tree_df, meta_df
