@@ -90,3 +90,13 @@ def materialize(df, name: str):
     path = job_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def pin_utc(spark: SparkSession) -> None:
+    """Payment times are UTC: make the session read and write them in UTC.
+
+    Hours, weekdays, hour buckets and the parsing of zone-less time texts all
+    follow the session time zone, so every reader pins it before use.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

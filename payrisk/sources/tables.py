@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from payrisk.session import pin_utc
+
 MESSAGES_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
     T.StructField("topic_offset", T.LongType()),
@@ -94,7 +96,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one payment table with its fixed schema."""
+    """Read one payment table with its fixed schema (session pinned to UTC)."""
+    pin_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -133,6 +136,7 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "csv",
     Without a schema, CSV columns stay strings so that cleaning decides how
     each is parsed; pass a schema in production to skip inference.
     """
+    pin_utc(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

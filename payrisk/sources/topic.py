@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.session import pin_utc
+
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
                tls: dict[str, str] | None = None) -> DataFrame:
@@ -18,6 +20,7 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "l
 
     ``tls`` carries ``kafka.ssl.*`` / ``kafka.security.protocol`` options.
     """
+    pin_utc(spark)
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
