@@ -100,3 +100,124 @@ SELECT transaction_id, amount, is_fraud::INTEGER AS target_fraud, features_json,
 FROM feedback_labels
 WHERE scored_at >= TIMESTAMPTZ '2025-06-09 00:00:00+00'
 """
+
+SNAPSHOT_KEY_SQL = """
+  (SELECT CASE WHEN json_type(j, '$."' || k || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+               THEN (j ->> ('$."' || k || '"'))::DOUBLE END
+   FROM (SELECT list_filter(json_keys(j), lambda x: lower(x) = '{name}')[1] AS k))"""
+
+TRAINING_FETCH_CTE = """
+WITH fb AS (
+  SELECT transaction_id, amount, is_fraud::INTEGER AS target_fraud,
+         CASE WHEN json_valid(features_json) AND json_type(features_json) = 'OBJECT'
+              THEN features_json END AS j
+  FROM feedback_labels WHERE scored_at >= TIMESTAMPTZ '2025-06-09 00:00:00+00'),
+fbx AS (SELECT transaction_id, amount, target_fraud, """ + ",\n".join(
+    SNAPSHOT_KEY_SQL.format(name=c) + f" AS {c}" for c in fb.SNAPSHOT_OUTPUT) + """
+        FROM fb),
+hist AS (
+  SELECT transaction_id, 'history' AS source, user_id, amount, terminal_id,
+         timezone('UTC', "timestamp") AS "timestamp", tx_count_1h::DOUBLE AS tx_count_1h,
+         target_fraud, """ + ", ".join(f"NULL::DOUBLE AS {c}" for c in fb.SNAPSHOT_OUTPUT
+                                     if c != "tx_count_1h") + """
+  FROM tx_history),
+fbr AS (
+  SELECT transaction_id, 'feedback' AS source, NULL::BIGINT AS user_id, amount,
+         NULL::BIGINT AS terminal_id, NULL::TIMESTAMP AS "timestamp", tx_count_1h,
+         target_fraud, """ + ", ".join(c for c in fb.SNAPSHOT_OUTPUT if c != "tx_count_1h") + """
+  FROM fbx),
+allrows AS (SELECT * FROM hist UNION ALL SELECT * FROM fbr),
+fetched AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY transaction_id
+        ORDER BY source <> 'history', "timestamp" NULLS LAST, amount NULLS LAST,
+                 user_id NULLS LAST, terminal_id NULLS FIRST, tx_count_1h NULLS FIRST,
+                 target_fraud NULLS FIRST) AS rn
+    FROM allrows WHERE transaction_id IS NOT NULL)
+  WHERE rn = 1)"""
+
+TRAINING_DATA_FETCH_SQL = TRAINING_FETCH_CTE + """
+SELECT * FROM fetched
+"""
+
+TRAINING_FEATURES_CTE = TRAINING_FETCH_CTE + """,
+prof AS (SELECT user_id, avg(amount) AS m, coalesce(stddev_samp(amount), 0) AS s FROM fetched
+         WHERE user_id IS NOT NULL AND amount IS NOT NULL GROUP BY user_id),
+term AS (SELECT terminal_id, avg(target_fraud) AS r FROM fetched
+         WHERE terminal_id IS NOT NULL GROUP BY terminal_id),
+run AS (SELECT transaction_id,
+               row_number() OVER w AS c,
+               sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+        FROM fetched WHERE user_id IS NOT NULL
+        WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp" NULLS LAST, transaction_id)),
+feats AS (
+  SELECT f.transaction_id, f."timestamp",
+         coalesce(f.amount, 0) AS amount,
+         coalesce(sin(2 * pi() * hour(f."timestamp") / 24), 0) AS hour_sin,
+         coalesce(cos(2 * pi() * hour(f."timestamp") / 24), 0) AS hour_cos,
+         coalesce(isodow(f."timestamp") - 1, 0) AS day_of_week,
+         coalesce(CASE WHEN isodow(f."timestamp") >= 6 THEN 1 ELSE 0 END, 0) AS is_weekend,
+         CASE WHEN f.user_id IS NULL THEN 0 ELSE run.c END AS tx_count_1h,
+         CASE WHEN f.user_id IS NULL THEN 0 ELSE run.c END AS tx_count_24h,
+         CASE WHEN f.user_id IS NULL OR f.amount IS NULL THEN 0 ELSE run.s END AS amount_last_1h,
+         CASE WHEN f.user_id IS NULL THEN 0 ELSE coalesce(prof.m, 0) END AS user_amount_mean,
+         CASE WHEN f.user_id IS NULL THEN 0 ELSE coalesce(prof.s, 0) END AS user_amount_std,
+         coalesce(CASE WHEN f.user_id IS NOT NULL THEN (f.amount - coalesce(prof.m, 0))
+                       / (coalesce(prof.s, 0) + 0.000001) END, 0) AS amount_z_score,
+         coalesce(CASE WHEN f.user_id IS NOT NULL THEN f.amount
+                       / (coalesce(prof.m, 0) + 0.000001) END, 0) AS avg_diff_ratio,
+         coalesce(term.r, 0) AS terminal_fraud_rate,
+         coalesce(CASE WHEN f.user_id IS NOT NULL THEN f.amount * run.c END, 0)
+           AS amount_x_tx_count,
+         f.target_fraud AS label
+  FROM fetched f LEFT JOIN prof USING (user_id) LEFT JOIN term USING (terminal_id)
+       LEFT JOIN run USING (transaction_id)),
+split AS (
+  SELECT *, row_number() OVER (ORDER BY "timestamp" NULLS LAST, transaction_id) AS position,
+         count(*) OVER () AS n
+  FROM feats),
+marked AS (SELECT *, CASE WHEN position <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+           FROM split)"""
+
+TRAINING_FEATURE_BUILD_SQL = TRAINING_FEATURES_CTE + """
+SELECT * EXCLUDE ("timestamp", position, n, split) FROM marked
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = TRAINING_FEATURES_CTE + """
+SELECT transaction_id, position, split FROM marked
+"""
+
+ROBUST_AMOUNT_SCALER_SQL = TRAINING_FEATURES_CTE + """,
+q AS (SELECT count(amount) AS n, quantile_cont(amount, 0.5) AS median,
+             quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3
+      FROM marked WHERE split = 'train')
+SELECT n, median, q1, q3, CASE WHEN q3 - q1 = 0 THEN 1.0 ELSE q3 - q1 END AS iqr FROM q
+"""
+
+CLASS_WEIGHTS_SQL = TRAINING_FEATURES_CTE + """,
+c AS (SELECT count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM marked WHERE split = 'train')
+SELECT 'ratio' AS mode, 1 AS label, pos AS rows,
+       CASE WHEN pos = 0 THEN 1.0 ELSE neg::DOUBLE / pos END AS weight FROM c
+UNION ALL SELECT 'ratio', 0, neg, 1.0 FROM c
+UNION ALL SELECT 'balanced', 1, pos, CASE WHEN pos > 0 THEN (pos + neg)::DOUBLE / (2 * pos) END
+          FROM c
+UNION ALL SELECT 'balanced', 0, neg, CASE WHEN neg > 0 THEN (pos + neg)::DOUBLE / (2 * neg) END
+          FROM c
+"""
+
+LABEL_BALANCE_SQL = TRAINING_FETCH_CTE + """,
+dedup AS (
+  SELECT target_fraud FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                 ORDER BY "timestamp" NULLS LAST, amount NULLS LAST,
+                                          user_id NULLS LAST) AS rn
+    FROM tx_history) WHERE rn = 1),
+parts AS (SELECT 'history' AS dataset, target_fraud FROM dedup
+          UNION ALL SELECT 'feedback', target_fraud FROM fb
+          UNION ALL SELECT 'merged', target_fraud FROM fetched)
+SELECT dataset, count(*) AS rows, count(*) FILTER (WHERE target_fraud = 1) AS fraud,
+       count(*) FILTER (WHERE target_fraud = 0) AS normal
+FROM parts GROUP BY dataset
+"""
