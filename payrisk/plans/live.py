@@ -18,9 +18,9 @@ from payrisk.functions import temporal
 from payrisk.operators import entities, explain, profiles, trees, velocity, verdicts, views
 from payrisk.operators.dedupe import asc_nulls_last, keep_first
 from payrisk.plans.history import distinct_history
-from payrisk.session import materialize
+from payrisk.session import job_folder, materialize
 from payrisk.sources import messages as msg
-from payrisk.sources import tables
+from payrisk.sources import sinks, tables
 
 LATENESS_SECONDS = 60
 
@@ -202,8 +202,12 @@ RECENT_COLUMNS = ["rank", "transaction_id", "user_id", "amount", "event_time", "
                   "fraud_reason", "lat", "lon", "ip_address", "distance_from_center"]
 
 
-def recent_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    return views.recent(model_rule_verdicts(spark, root)).select(*RECENT_COLUMNS)
+def recent_verdicts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The 100 newest verdicts, published as a snapshot readers replace whole."""
+    out = out or job_folder(spark, "recent-view")
+    view = views.recent(model_rule_verdicts(spark, root)).select(*RECENT_COLUMNS)
+    sinks.publish_view(view, out, fmt="parquet")
+    return sinks.read_view(spark, out, fmt="parquet")
 
 
 def live_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -217,10 +221,14 @@ def fraud_feed(spark: SparkSession, root: str) -> DataFrame:
         "feed_rank", "transaction_id", "user_id", "amount", "time_text", "fraud_reason")
 
 
-def priority_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return views.priority_alerts(model_rule_verdicts(spark, root)).select(
+def priority_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The last 1,000 large flagged payments, published as a whole-snapshot replacement."""
+    out = out or job_folder(spark, "alerts-view")
+    view = views.priority_alerts(model_rule_verdicts(spark, root)).select(
         "arrival_rank", "transaction_id", "user_id", "amount", "event_time", "arrival_ts",
         "fraud_reason")
+    sinks.publish_view(view, out, fmt="parquet")
+    return sinks.read_view(spark, out, fmt="parquet")
 
 
 def feature_log_lookup(spark: SparkSession, root: str) -> DataFrame:

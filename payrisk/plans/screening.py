@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import screening
-from payrisk.session import job_folder
+from payrisk.session import job_folder, materialize
 from payrisk.sources import sinks, tables
 
 FLAG_COLUMNS = ["transaction_id", "user_id", "amount", "event_time", "hour", "hour_bucket",
@@ -31,9 +31,18 @@ def screening_rule_flags(spark: SparkSession, root: str) -> DataFrame:
     return screening.screening_flags(upload_cleaning(spark, root)).select(*FLAG_COLUMNS)
 
 
-def upload_screening(spark: SparkSession, root: str) -> DataFrame:
-    """Each suspicious uploaded transaction once, with its reasons."""
-    return screening.screen(upload_cleaning(spark, root))
+def upload_screening(spark: SparkSession, root: str, log_path: str | None = None,
+                     upload_id: str = "uploads") -> DataFrame:
+    """Each suspicious uploaded transaction once, with its reasons.
+
+    The detections are also appended to the detections log (a new log under
+    the checkpoint root when none is given).
+    """
+    log_path = log_path or job_folder(spark, "detections-log")
+    screened = materialize(screening.screen(upload_cleaning(spark, root)), "screened-upload")
+    sinks.append_batch(screening.to_detections(screened).select(*DETECTION_COLUMNS), log_path,
+                       upload_id)
+    return screened
 
 
 def screen_and_log(df: DataFrame, log_path: str, upload_id: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from payrisk.operators import training
 from payrisk.operators.dedupe import asc_nulls_last, keep_first
 from payrisk.plans.history import transaction_dedupe
+from payrisk.session import job_folder, materialize
 from payrisk.sources import feedback as fb
-from payrisk.sources import tables
+from payrisk.sources import sinks, tables
 
 AS_OF = dt.datetime(2025, 6, 16, 0, 0, 0)
 
@@ -31,8 +33,19 @@ def feature_snapshot_expand(spark: SparkSession, root: str) -> DataFrame:
     return fb.expand_snapshot(rows)
 
 
-def training_data_fetch(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """History plus the week's feedback, one row per id, history winning."""
+def training_data_fetch(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                        out: str | None = None) -> DataFrame:
+    """History plus the week's feedback, one row per id, history winning.
+
+    The result replaces the stored training history at ``out`` (a new folder
+    under the checkpoint root when not given) and is read back from it.
+    """
+    out = out or job_folder(spark, "training-history")
+    sinks.write_dataset(merged_training_rows(spark, root, as_of), out)
+    return spark.read.parquet(out)
+
+
+def merged_training_rows(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
     hist = tables.history(spark, root).where(F.col("transaction_id").isNotNull())
     hist = hist.select("transaction_id", F.lit("history").alias("source"), "user_id", "amount",
                        "terminal_id", "timestamp", F.col("tx_count_1h").cast("double"),
@@ -52,23 +65,37 @@ def training_data_fetch(spark: SparkSession, root: str, as_of: dt.datetime = AS_
     return keep_first(both, ["transaction_id"], order).select(*FETCH_COLUMNS)
 
 
-def training_feature_build(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return training.training_features(training_data_fetch(spark, root, as_of))
+def training_feature_build(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                           out: str | None = None) -> DataFrame:
+    """The 14 features and the label per transaction, written as one dataset."""
+    out = out or job_folder(spark, "training-features")
+    sinks.write_dataset(training.training_features(merged_training_rows(spark, root, as_of)), out)
+    return spark.read.parquet(out)
 
 
 def split_rows(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    fetched = training_data_fetch(spark, root, as_of)
+    fetched = merged_training_rows(spark, root, as_of)
     feats = training.training_features(fetched)
     return training.chronological_split(feats, fetched)
 
 
-def chronological_split(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return split_rows(spark, root, as_of).select("transaction_id", "position", "split")
+def chronological_split(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                        out: str | None = None) -> DataFrame:
+    """Positions in time order; the train and test sets are written as datasets."""
+    out = out or job_folder(spark, "split")
+    rows = materialize(split_rows(spark, root, as_of), "split-rows")
+    sinks.write_dataset(rows.where(F.col("split") == "train"), os.path.join(out, "train"))
+    sinks.write_dataset(rows.where(F.col("split") == "test"), os.path.join(out, "test"))
+    return rows.select("transaction_id", "position", "split")
 
 
-def robust_amount_scaler(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def robust_amount_scaler(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                         out: str | None = None) -> DataFrame:
+    """Median and IQR of training amounts, stored as the bundle's scaler parameters."""
+    out = out or job_folder(spark, "scaler")
     train = split_rows(spark, root, as_of).where(F.col("split") == "train")
-    return training.fit_robust_scaler(train)
+    sinks.write_dataset(training.fit_robust_scaler(train).coalesce(1), out, fmt="json")
+    return spark.read.schema("n bigint, median double, q1 double, q3 double, iqr double").json(out)
 
 
 def class_weights(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -82,8 +109,8 @@ def label_balance(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) ->
         transaction_dedupe(spark, root).select(F.lit("history").alias("dataset"), "target_fraud"),
         feedback_window_read(spark, root, as_of).select(F.lit("feedback").alias("dataset"),
                                                         "target_fraud"),
-        training_data_fetch(spark, root, as_of).select(F.lit("merged").alias("dataset"),
-                                                       "target_fraud"),
+        merged_training_rows(spark, root, as_of).select(F.lit("merged").alias("dataset"),
+                                                        "target_fraud"),
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return (rows.groupBy("dataset")
