@@ -1,4 +1,4 @@
-"""Constants shared by the operators: model contract, rule limits, texts.
+"""Constants shared by the operators: model inputs, rule limits, texts.
 
 Every threshold below is also a keyword parameter of the operator that uses
 it; these are only the defaults.

@@ -18,7 +18,7 @@ from tests.conftest import data_dir
 
 
 def traverse(ens, x):
-    """Reference scorer: one row, one node at a time."""
+    """Plain scorer: one row, one node at a time."""
     total = ens.base_margin
     for t in ens.trees:
         n = 0
@@ -85,7 +85,7 @@ def test_shap_matches_brute_force_and_adds_up():
         assert phi[r, 3] == 0.0
 
 
-def test_expression_numpy_and_reference_scorers_agree(spark):
+def test_expression_numpy_and_plain_scorers_agree(spark):
     root = data_dir("sf0.01")
     ens = live.stored_ensemble(spark, root)
     rows = live.serving_feature_vectors(spark, root)
