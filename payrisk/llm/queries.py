@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import language, packing, toxicity
+from payrisk.llm import jaccard, language, packing, toxicity
 from payrisk.llm.corpus import fold_of
 
 
@@ -19,7 +19,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def _held_out(doc_id: str = "doc_id"):
+def held_out(doc_id: str = "doc_id"):
     """Documents kept out of every fit: a fifth, by hash of the id."""
     return F.coalesce(fold_of(F.col(doc_id)) == 0, F.lit(False))
 
@@ -29,25 +29,30 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = toxicity.fit_toxicity(toxicity_labels(docs, _table(spark, root, "labels")))
     return (toxicity.score_toxicity(docs.select("doc_id", "text"), model, into="score")
-            .select("doc_id", _held_out().alias("held_out"), "score",
+            .select("doc_id", held_out().alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
 def toxicity_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of ``docs`` with their label, without the held-out fifth."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic").where(~_held_out())
+    known = labels.where("toxic is not null").select("doc_id", "toxic").where(~held_out())
     return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt from those outside the held-out fifth."""
     docs = _table(spark, root, "documents")
-    model = language.fit_language(docs.where(~_held_out()))
+    model = language.fit_language(docs.where(~held_out()))
     return (language.identify_language(docs.select("doc_id", "text"), model)
-            .select("doc_id", _held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"),
+            .select("doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"),
                     "language.score", "language.ambiguous"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose word shingles have a Jaccard similarity of 0.75 or more."""
+    return jaccard.similar_documents(_table(spark, root, "documents"))
