@@ -21,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.llm.components import connected_components
@@ -186,25 +186,39 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough.
+
+    The pairs are written first: knowing their size, Spark sends few pairs to
+    the sets instead of shuffling the sets.
+    """
+    pairs = materialize(pairs, "candidate-pairs")
     common = F.size(F.array_intersect("x", "y")).cast("long")
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(F.least(F.size("x"), F.size("y")) * 100 >= F.greatest(F.size("x"), F.size("y")) * PERCENT)
             .where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common))
             .select("a", "b"))
 
 
+def _comparable(x: Column, y: Column) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.least(x, y) * 100 >= F.greatest(x, y) * PERCENT
+
+
 def _shared_signatures(signatures: DataFrame) -> DataFrame:
-    """Rows whose signature another document may have.
+    """Rows whose signature another document of comparable size may have.
 
     A frequent shingle's pairs all stay.  A rare shingle is in fewer documents than
-    the frequency sketch says, which bounds its window.
+    the frequency sketch says, which bounds its window; the nearest sizes
+    before and after a document's own tell whether any is comparable.
     """
     frequent = F.col("signature").bitwiseAND(F.lit(1)) == 1
-    group = Window.partitionBy("signature", F.when(frequent, F.col("doc_id")))
-    return (signatures.withColumn("low", F.min("doc_id").over(group)).withColumn("high", F.max("doc_id").over(group))
-            .where(frequent | (F.col("low") < F.col("high"))).select("signature", "doc_id"))
+    group = Window.partitionBy("signature", "apart").orderBy("n_shingles")
+    size = F.col("n_shingles")
+    return (signatures.withColumn("apart", F.when(frequent, F.col("doc_id")))
+            .withColumn("smaller", F.lag("n_shingles").over(group))
+            .withColumn("larger", F.lead("n_shingles").over(group))
+            .where(frequent | _comparable(size, F.col("smaller")) | _comparable(size, F.col("larger")))
+            .select("signature", "doc_id", "n_shingles"))
 
 
 def _open_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -220,7 +234,7 @@ def _open_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     least = (ends.join(label.select(F.col("doc_id").alias("other"), F.col("label").alias("near")), "other")
              .groupBy("node").agg(F.min("near").alias("near")).withColumnRenamed("node", "doc_id"))
     rows = materialize(groups.join(least, "doc_id", "left")
-                       .select("signature", "doc_id", F.least("label", "near").alias("label")), "labelled-signatures")
+                       .select("signature", "doc_id", "n_shingles", F.least("label", "near").alias("label")), "labelled-signatures")
     split = (rows.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y"))
              .where("x < y").select("signature"))
     return rows.join(split, "signature")
@@ -243,10 +257,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # Documents with equal sets are one class, which its smallest id stands for.
     classes = (sizes.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-               .agg(F.min("doc_id").alias("first_id")))
+               .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
     first = classes.withColumnRenamed("first_id", "doc_id")
     signatures = (document_signatures(docs, frequency).join(first, ["doc_id", "set_a", "set_b"])
-                  .select("doc_id", F.explode("signatures").alias("signature")))
+                  .select("doc_id", "n_shingles", F.explode("signatures").alias("signature")))
     shared = materialize(_shared_signatures(signatures), "shared-signatures")
     wanted = shared.select("doc_id").distinct()
     sets = materialize(_shingle_sets(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
@@ -254,20 +268,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = shared.withColumn("label", F.col("doc_id"))
     links = []
     for order in (F.col("doc_id"), F.xxhash64("doc_id")):
-        pivots = groups.groupBy("signature").agg(F.min_by("doc_id", order).alias("a"), F.min_by("label", order).alias("own"))
-        pairs = (groups.join(pivots, "signature").where("label <> own")
+        pivots = groups.groupBy("signature").agg(F.min_by("doc_id", order).alias("a"), F.min_by("label", order).alias("own"),
+                                                 F.min_by("n_shingles", order).alias("size"))
+        pairs = (groups.join(pivots, "signature").where("label <> own").where(_comparable(F.col("size"), F.col("n_shingles")))
                  .select("a", F.col("doc_id").alias("b")).distinct())
         links.append(materialize(_verified(pairs, sets), "similar-pairs"))
         groups = _open_groups(groups, links[-1])
     # Of any two labels in a group, one is not the group's first.
     lowest = groups.groupBy("signature").agg(F.min("label").alias("lowest"))
     others = (groups.join(lowest, "signature").where("label <> lowest")
-              .select("signature", F.col("doc_id").alias("a"), F.col("label").alias("own")))
-    pairs = (groups.join(others, "signature").where("label <> own")
+              .select("signature", F.col("doc_id").alias("a"), F.col("label").alias("own"), F.col("n_shingles").alias("size")))
+    pairs = (groups.join(others, "signature").where("label <> own").where(_comparable(F.col("size"), F.col("n_shingles")))
              .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
     links.append(_verified(pairs, sets))
 
-    same_id = sizes.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    same_id = sizes.join(classes.drop("n_shingles"), ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     found = connected_components(reduce(DataFrame.union, [*links, same_id]))
     return (sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
