@@ -217,7 +217,7 @@ def _shared_signatures(signatures: DataFrame) -> DataFrame:
     return (signatures.withColumn("apart", F.when(frequent, F.col("doc_id")))
             .withColumn("smaller", F.lag("n_shingles").over(group))
             .withColumn("larger", F.lead("n_shingles").over(group))
-            .where(frequent | _comparable(size, F.col("smaller")) | _comparable(size, F.col("larger")))
+            .where(frequent | (F.col("smaller") * 100 >= size * PERCENT) | (size * 100 >= F.col("larger") * PERCENT))
             .select("signature", "doc_id", "n_shingles"))
 
 
