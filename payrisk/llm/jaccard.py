@@ -16,7 +16,6 @@ connects different components.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,8 +103,8 @@ def shingle_frequencies(profile: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def prefix_signatures(shingles: np.ndarray, frequency: np.ndarray, frequent_from: int) -> np.ndarray:
-    """Signatures of an ascending set of distinct shingles.
+def prefix_signatures(shingles: np.ndarray, frequency: np.ndarray, frequent_from: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of an ascending set of distinct shingles, and how many shingles go before each.
 
     Let the set have n shingles, of which a similar set lacks at most
     ``missing``.  Rare shingles are signatures themselves, frequent ones
@@ -115,19 +114,24 @@ def prefix_signatures(shingles: np.ndarray, frequency: np.ndarray, frequent_from
     ``missing``.  The number of groups depends on the set's size class; sets
     of neighbouring classes meet in the upper one, so each set uses two.
     The lowest bit of a signature tells pairs (1) from single shingles (0).
+
+    The second array counts, for each signature, the shingles that a set
+    lacks which shares this signature but none before it.
     """
     n = len(shingles)
     if not n:
-        return shingles
+        return shingles, np.zeros(0, np.int32)
     needed = n - -(-PERCENT * n // 100) + 1
     seen = frequency[shingles & np.uint64(len(frequency) - 1)]
     rare = shingles[seen < frequent_from]
     if len(rare) >= needed:
         order = np.argsort(seen[seen < frequent_from], kind="stable")
-        return rare[order[:needed]] & ~np.uint64(1)
+        return rare[order[:needed]] & ~np.uint64(1), np.arange(needed, dtype=np.int32)
     frequent = shingles[seen >= frequent_from]
     frequent = frequent[np.argsort(seen[seen >= frequent_from], kind="stable")]
-    parts, size_class = [rare & ~np.uint64(1)], int(np.log(n) / np.log(100 / PERCENT) + 1e-9)
+    rare = rare[np.argsort(seen[seen < frequent_from], kind="stable")]
+    parts, lacked = [rare & ~np.uint64(1)], [np.arange(len(rare))]
+    size_class = int(np.log(n) / np.log(100 / PERCENT) + 1e-9)
     for level in (size_class, size_class + 1):
         groups = max(1, int((100 / PERCENT) ** level / 8))
         group = (mix(frequent) % np.uint64(groups)).astype(np.int64)
@@ -135,7 +139,8 @@ def prefix_signatures(shingles: np.ndarray, frequency: np.ndarray, frequent_from
         opens = np.concatenate([[True], np.diff(group[order]) != 0])
         counts = np.ones(len(frequent), np.int64)
         counts[order[opens]] = 0  # the first shingle of a group makes no pair yet
-        end = np.searchsorted(np.cumsum(counts), needed - len(rare)) + 1
+        before = len(rare) + np.cumsum(counts) - counts
+        end = np.searchsorted(before + counts, needed) + 1
         order = order[order < end]
         tag = mix(np.uint64(level) + np.arange(1, 2, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
         for step in range(1, len(order)):
@@ -144,7 +149,8 @@ def prefix_signatures(shingles: np.ndarray, frequency: np.ndarray, frequent_from
                 break
             x, y = frequent[order[step:]][same], frequent[order[:-step]][same]
             parts.append(mix((x ^ y) + mix(np.maximum(x, y)) + tag) | np.uint64(1))
-    return np.concatenate(parts)
+            lacked.append(before[order[step:]][same])
+    return np.concatenate(parts), np.concatenate(lacked).astype(np.int32)
 
 
 def document_signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
@@ -158,16 +164,18 @@ def document_signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
             for first in range(0, len(batch), 1024):
                 sets = [shingle_set(s) for s in text_shingles(texts[first:first + 1024])]
                 prints = [_fingerprint(s) for s in sets]
-                signatures = [prefix_signatures(s, shared.value, frequent_from).view(np.int64) for s in sets]
+                signatures, lacked = zip(*[prefix_signatures(s, shared.value, frequent_from) for s in sets])
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in signatures])])
+                rows = pa.StructArray.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)),
+                                                   pa.array(np.concatenate(lacked))], ["signature", "lacked"])
                 yield pa.RecordBatch.from_arrays(
                     [ids[first:first + 1024], pa.array([a for a, _ in prints], pa.int64()),
                      pa.array([b for _, b in prints], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signatures)))],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)],
                     ["doc_id", "set_a", "set_b", "signatures"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, set_a long, set_b long, signatures array<long>")
+        run, "doc_id long, set_a long, set_b long, signatures array<struct<signature: long, lacked: int>>")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -199,9 +207,13 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _comparable(x: Column, y: Column) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return F.least(x, y) * 100 >= F.greatest(x, y) * PERCENT
+def _promising(size: str, lacked: str, other_size: str, other_lacked: str) -> Column:
+    """Whether two sets may be similar, if this is the first signature they share.
+
+    They have at most the shingles in common that neither is known to lack.
+    """
+    return F.expr(f"""{100 + PERCENT} * least({size} - {lacked}, {other_size} - {other_lacked})
+                      >= {PERCENT} * ({size} + {other_size})""")
 
 
 def _shared_signatures(signatures: DataFrame) -> DataFrame:
@@ -218,24 +230,15 @@ def _shared_signatures(signatures: DataFrame) -> DataFrame:
             .withColumn("smaller", F.lag("n_shingles").over(group))
             .withColumn("larger", F.lead("n_shingles").over(group))
             .where(frequent | (F.col("smaller") * 100 >= size * PERCENT) | (size * 100 >= F.col("larger") * PERCENT))
-            .select("signature", "doc_id", "n_shingles"))
+            .select("signature", "doc_id", "n_shingles", "lacked"))
 
 
-def _open_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of the signature groups that hold documents not yet known to be linked.
-
-    Each document takes the smallest label among its own and its direct
-    links'.  Labels may differ within a component, which only costs more
-    comparisons.
-    """
-    ends = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-    ends = ends.union(ends.select("other", "node"))
-    label = groups.select("doc_id", "label").distinct()
-    least = (ends.join(label.select(F.col("doc_id").alias("other"), F.col("label").alias("near")), "other")
-             .groupBy("node").agg(F.min("near").alias("near")).withColumnRenamed("node", "doc_id"))
-    rows = materialize(groups.join(least, "doc_id", "left")
-                       .select("signature", "doc_id", "n_shingles", F.least("label", "near").alias("label")), "labelled-signatures")
-    split = (rows.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y"))
+def _open_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of the signature groups that the links leave in more than one component."""
+    found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    rows = materialize(shared.join(found, "doc_id", "left")
+                       .withColumn("component", F.coalesce("component", "doc_id")), "grouped-signatures")
+    split = (rows.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x < y").select("signature"))
     return rows.join(split, "signature")
 
@@ -260,30 +263,32 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
     first = classes.withColumnRenamed("first_id", "doc_id")
     signatures = (document_signatures(docs, frequency).join(first, ["doc_id", "set_a", "set_b"])
-                  .select("doc_id", "n_shingles", F.explode("signatures").alias("signature")))
+                  .select("doc_id", "n_shingles", F.inline("signatures")))
     shared = materialize(_shared_signatures(signatures), "shared-signatures")
     wanted = shared.select("doc_id").distinct()
     sets = materialize(_shingle_sets(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
 
-    groups = shared.withColumn("label", F.col("doc_id"))
-    links = []
+    groups, columns = shared.withColumn("component", F.col("doc_id")), ("doc_id", "component", "n_shingles", "lacked")
+    links = None
     for order in (F.col("doc_id"), F.xxhash64("doc_id")):
-        pivots = groups.groupBy("signature").agg(F.min_by("doc_id", order).alias("a"), F.min_by("label", order).alias("own"),
-                                                 F.min_by("n_shingles", order).alias("size"))
-        pairs = (groups.join(pivots, "signature").where("label <> own").where(_comparable(F.col("size"), F.col("n_shingles")))
-                 .select("a", F.col("doc_id").alias("b")).distinct())
-        links.append(materialize(_verified(pairs, sets), "similar-pairs"))
-        groups = _open_groups(groups, links[-1])
-    # Of any two labels in a group, one is not the group's first.
-    lowest = groups.groupBy("signature").agg(F.min("label").alias("lowest"))
-    others = (groups.join(lowest, "signature").where("label <> lowest")
-              .select("signature", F.col("doc_id").alias("a"), F.col("label").alias("own"), F.col("n_shingles").alias("size")))
-    pairs = (groups.join(others, "signature").where("label <> own").where(_comparable(F.col("size"), F.col("n_shingles")))
-             .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
-    links.append(_verified(pairs, sets))
+        pivots = groups.groupBy("signature").agg(*[F.min_by(c, order).alias(f"pivot_{c}") for c in columns])
+        pairs = (groups.join(pivots, "signature").where("component <> pivot_component")
+                 .where(_promising("n_shingles", "lacked", "pivot_n_shingles", "pivot_lacked"))
+                 .select(F.col("pivot_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+        found = materialize(_verified(pairs, sets), "similar-pairs")
+        links = links.union(found) if links else found
+        groups = _open_groups(shared, links)
+    # Of any two components in a group, one is not the group's first.
+    lowest = groups.groupBy("signature").agg(F.min("component").alias("lowest"))
+    others = (groups.join(lowest, "signature").where("component <> lowest")
+              .select("signature", *[F.col(c).alias(f"other_{c}") for c in columns]))
+    pairs = (groups.join(others, "signature").where("component <> other_component")
+             .where(_promising("n_shingles", "lacked", "other_n_shingles", "other_lacked"))
+             .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
+    links = links.union(_verified(pairs, sets))
 
     same_id = sizes.join(classes.drop("n_shingles"), ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    found = connected_components(reduce(DataFrame.union, [*links, same_id]))
+    found = connected_components(links.union(same_id))
     return (sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
