@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import jaccard, language, packing, toxicity
+from payrisk.llm import jaccard, language, licenses, packing, token_counts, toxicity, warc
 from payrisk.llm.corpus import fold_of
 
 
@@ -56,3 +56,20 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose word shingles have a Jaccard similarity of 0.75 or more."""
     return jaccard.similar_documents(_table(spark, root, "documents"))
+
+
+def context_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens and documents that each context limit keeps of all documents."""
+    return token_counts.context_limits(token_counts.length_histogram(_table(spark, root, "documents")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in the WARC archives says, after writing them."""
+    archives, folder = warc.archive_pages(_table(spark, root, "pages"))
+    return (warc.read_archives(archives, folder, with_data=False).where("last")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.find_licenses(_table(spark, root, "documents"))

@@ -13,6 +13,8 @@ from payrisk.llm.corpus import text_slices, utf8_buffers
 WORDS = 5
 #: ASCII white space separates words; only A-Z change case.
 SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
+#: The same, and every other ASCII character but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 _draw = np.random.default_rng(5)
@@ -39,11 +41,11 @@ def _power(base: int, count: int) -> np.ndarray:
     return known[:count]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, in order, and the number of words of each text."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    inside = ~SPACE[data]
+    inside = ~separators[data]
     before = np.concatenate([[False], inside[:-1]])
     bounds = offsets[1:-1]
     before[bounds[bounds < len(data)]] = False
@@ -57,16 +59,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(words + (ends - starts).astype(np.uint64)), np.diff(np.searchsorted(starts, offsets))
 
 
-def text_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+def text_shingles(texts: pa.Array, ascii_punctuation: bool = False) -> Iterator[np.ndarray]:
     """For each text, its five-word shingles in order, repeats included.
 
     A text with fewer words has its whole word sequence as one shingle; a text
-    without words, or null, has none.
+    without words, or null, has none.  White space separates words, and ASCII
+    punctuation too if asked for.
     """
     data, offsets = utf8_buffers(texts)
     for first, last in text_slices(offsets, 1 << 20):
         own = offsets[first:last + 1]
-        words, counts = word_hashes(data[own[0]:own[-1]], own - own[0])
+        words, counts = word_hashes(data[own[0]:own[-1]], own - own[0], PUNCTUATION if ascii_punctuation else SPACE)
         runs = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
         for i in range(WORDS):
             runs += words[i:i + len(runs)] * _PLACE[i]
