@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import jaccard, language, licenses, packing, token_counts, toxicity, warc
+from payrisk.llm import embeddings, jaccard, language, licenses, packing, token_counts, toxicity, warc
 from payrisk.llm.corpus import fold_of
 
 
@@ -73,3 +73,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.find_licenses(_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors linked by a cosine of 0.9 or more, whatever their labels."""
+    return embeddings.near_duplicate_vectors(_table(spark, root, "embeddings"))
