@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import embeddings, jaccard, language, licenses, packing, token_counts, toxicity, warc
+from payrisk.llm import embeddings, jaccard, language, licenses, packing, search, segmentation, token_counts, toxicity, warc
 from payrisk.llm.corpus import fold_of
 
 
@@ -78,3 +78,15 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Vectors linked by a cosine of 0.9 or more, whatever their labels."""
     return embeddings.near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """One sampled SentencePiece segmentation of every document."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return segmentation.segment(docs).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+
+
+def search_hits(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all documents for the whole text of every twentieth."""
+    docs = _table(spark, root, "documents")
+    return search.search(docs, docs.where("doc_id % 20 = 0"))
