@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +39,20 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def bounded_labels(labels: DataFrame, label: str, per_class: int, key: str = "doc_id") -> DataFrame:
+    """Rows of a label table for about ``per_class`` keys of every label, chosen by key hash.
+
+    At most twice as many stay for a label, few enough to send to every task
+    that reads the labelled texts.
+    """
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label).distinct()
+    sizes = known.groupBy(label).count().collect()
+    parts = [known.where((F.col(label) == F.lit(r[label]))
+                         & (F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1_000_000 * per_class / r["count"]))
+             .limit(2 * per_class) for r in sizes]
+    return reduce(DataFrame.union, parts) if parts else known
+
+
 def labelled_sample(rows: DataFrame, text: str, label: str, per_class: int,
                     excerpt: int) -> list[tuple[str, object]]:
     """A bounded sample of labelled texts for fitting a classifier on the driver.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import embeddings, jaccard, language, licenses, packing, search, segmentation, token_counts, toxicity, warc
-from payrisk.llm.corpus import fold_of
+from payrisk.llm.corpus import bounded_labels, fold_of
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,9 +34,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of ``docs`` with their label, without the held-out fifth."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic").where(~held_out())
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    """Texts of ``docs`` with their label, without the held-out fifth: some thousands of each label."""
+    known = bounded_labels(labels.where(~held_out()), "toxic", per_class=8_000)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

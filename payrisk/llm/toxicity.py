@@ -68,8 +68,11 @@ def _toxic_content(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
     toxic = list({_near_copy_key(t): t for t in toxic}.values())
     if not toxic:
         return b""
-    runs, texts_with = np.unique(np.concatenate([np.unique(_passages(t)) for t in toxic]),
-                                 return_counts=True)
+    runs, texts_with = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for i in range(0, len(toxic), 256):
+        part, counts = np.unique(np.concatenate([np.unique(_passages(t)) for t in toxic[i:i + 256]]), return_counts=True)
+        runs, at = np.unique(np.concatenate([runs, part]), return_inverse=True)
+        texts_with = np.bincount(at, np.concatenate([texts_with, counts]))
     recurring = texts_with >= max(3, 0.004 * len(toxic))
     runs, texts_with = runs[recurring], texts_with[recurring]
     if not len(runs):
@@ -134,8 +137,8 @@ class _Gains:
         return best
 
 
-def fit_toxicity(rows: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 6_000,
-                 excerpt: int = 16_000) -> ToxicityModel:
+def fit_toxicity(rows: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 4_000,
+                 excerpt: int = 8_000) -> ToxicityModel:
     """Fit on a sample of rows labelled 1 (toxic) or 0, bounded as in ``labelled_sample``.
 
     Nine texts in ten fill the dictionaries, the others set the threshold: the
