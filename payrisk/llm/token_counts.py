@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.llm.tokens import RANK_FILE, byte_bpe, tokenizer_file
-from payrisk.session import ship_package
+from payrisk.session import materialize, ship_package
 
 #: Lengths a bucket: sums run within buckets, and over bucket totals between them.
 BUCKET = 1024
@@ -31,8 +31,8 @@ def token_count(text: Column, rank_file: str | None = None) -> Column:
 def length_histogram(docs: DataFrame, text: str = "text", rank_file: str | None = None) -> DataFrame:
     """Documents by encoded length: ``n_tokens``, ``documents``.  Every row of ``docs`` counts."""
     ship_package(docs.sparkSession)
-    return (docs.select(token_count(F.col(text), rank_file).alias("n_tokens"))
-            .groupBy("n_tokens").agg(F.count("*").alias("documents")))
+    return materialize(docs.select(token_count(F.col(text), rank_file).alias("n_tokens"))
+                       .groupBy("n_tokens").agg(F.count("*").alias("documents")), "length-histogram")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
