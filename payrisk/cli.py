@@ -37,8 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = local_session(cores=args.cores)
     if args.command == "retrain":
         from payrisk.plans import retraining
-        as_of = (dt.datetime.fromisoformat(args.as_of) if args.as_of
-                 else dt.datetime.combine(dt.date.today(), dt.time()))
+        day = dt.date.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc).date()
+        as_of = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
         retraining.daily_retraining(spark, args.root, args.out, as_of).show(truncate=False)
     elif args.command == "screen":
         from payrisk.plans import screening
@@ -51,6 +51,8 @@ def main(argv: list[str] | None = None) -> None:
                    jobs.run_first_arrivals(spark, args.folder, once=False),
                    jobs.run_velocity(spark, args.folder, once=False),
                    jobs.run_windows(spark, args.folder, once=False,
+                                    trigger_seconds=args.trigger_seconds),
+                   jobs.run_scoring(spark, args.root, args.folder, once=False,
                                     trigger_seconds=args.trigger_seconds)]
         for q in queries:
             q.awaitTermination()

@@ -48,10 +48,10 @@ def clean_upload(df: DataFrame) -> DataFrame:
     out = df.select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
         F.col("user_id").cast("string").alias("user_id"),
-        F.col("amount").cast("double").alias("amount"),
+        F.col("amount").try_cast("double").alias("amount"),
         parse_upload_time(F.col("timestamp").cast("string")).alias("event_time"),
-        F.col("tx_count_1h").cast("int").alias("tx_count_1h"),
-        F.col("is_fraud").cast("int").alias("is_fraud"),
+        F.col("tx_count_1h").try_cast("int").alias("tx_count_1h"),
+        F.col("is_fraud").try_cast("int").alias("is_fraud"),
         F.col("notes").cast("string").alias("notes"),
     )
     return out.where(F.col("event_time").isNotNull() & F.col("amount").isNotNull()

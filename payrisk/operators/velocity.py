@@ -32,6 +32,10 @@ def trailing_velocity(df: DataFrame, spans: Mapping[str, int] = DEFAULT_SPANS,
     Adds ``tx_count_<name>`` and ``amount_sum_<name>`` for every span.  Rows at
     exactly ``t`` are included (the row itself too); rows at exactly
     ``t - span`` are not.
+
+    Every row enters the totals at its own time and leaves them one span
+    later, so the totals run once over the rows in time order, however many
+    a span holds.
     """
     longest = max(spans.values())
     halo = -(-longest // bucket_seconds)
@@ -40,15 +44,22 @@ def trailing_velocity(df: DataFrame, spans: Mapping[str, int] = DEFAULT_SPANS,
             .withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_us)))
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(halo))))
             .withColumn("_part", F.col("_bucket") + F.col("_copy")))
-    w = Window.partitionBy(user, "_part").orderBy("_us")
+    # Delay 0 is the row itself; a row without a time never leaves.
+    delays = F.array(*[F.lit(s).cast("long") for s in sorted({0, *spans.values()})])
+    events = (base.withColumn("_delay", F.explode(F.when(F.col("_us").isNull(), F.array(F.lit(0).cast("long")))
+                                                  .otherwise(delays)))
+              .withColumn("_time", F.col("_us") + F.col("_delay") * MICROS_PER_SECOND))
+    sofar = (Window.partitionBy(user, "_part").orderBy("_time")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     cols = {}
     for name, seconds in spans.items():
-        frame = w.rangeBetween(-(seconds * MICROS_PER_SECOND - 1), 0)
-        cols[f"tx_count_{name}"] = F.count(F.lit(1)).over(frame)
-        cols[f"amount_sum_{name}"] = F.sum(amount).over(frame)
-    return (base.withColumns(cols)
-            .where(F.col("_copy") == 0)
-            .drop("_us", "_bucket", "_copy", "_part"))
+        sign = F.when(F.col("_delay") == 0, 1).when(F.col("_delay") == seconds, -1).otherwise(0)
+        known = F.sum(F.when(F.col(amount).isNotNull(), sign)).over(sofar)
+        cols[f"tx_count_{name}"] = F.sum(sign).over(sofar)
+        cols[f"amount_sum_{name}"] = F.when(known > 0, F.sum(F.col(amount) * sign).over(sofar))
+    return (events.withColumns(cols)
+            .where((F.col("_copy") == 0) & (F.col("_delay") == 0))
+            .drop("_us", "_bucket", "_copy", "_part", "_delay", "_time"))
 
 
 def running_totals(df: DataFrame, order: list[str], user: str = "user_id",

@@ -14,7 +14,7 @@ from payrisk.sources import tables
 # Stand-in token key of the round-trip job: 16 signing bytes, then 16 encryption bytes.
 ROUNDTRIP_KEY = bytes(range(32))
 
-CARD_START = dt.datetime(2025, 5, 5, 0, 0, 0)
+CARD_START = dt.datetime(2025, 5, 5, tzinfo=dt.timezone.utc)
 PAYLOAD_TTL_SECONDS = 300
 
 

@@ -15,7 +15,7 @@ from payrisk.session import job_folder, materialize
 from payrisk.sources import feedback as fb
 from payrisk.sources import sinks, tables
 
-AS_OF = dt.datetime(2025, 6, 16, 0, 0, 0)
+AS_OF = dt.datetime(2025, 6, 16, tzinfo=dt.timezone.utc)
 
 FETCH_COLUMNS = (["transaction_id", "source", "user_id", "amount", "terminal_id", "timestamp",
                   "tx_count_1h", "target_fraud"]

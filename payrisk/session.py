@@ -41,12 +41,15 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh local folder is
-    created and recorded in the session so later calls agree.
+    When a local session names none, a fresh local folder is created and
+    recorded in the session so later calls agree.  A cluster must name one:
+    its executors don't share local folders.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="payrisk-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

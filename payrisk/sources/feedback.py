@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.sources.messages import enclosed, whole_value
 from payrisk import config
 
 SNAPSHOT_OUTPUT = ["hour_sin", "hour_cos", "is_weekend", "tx_count_1h", "amount_last_1h",
@@ -64,6 +65,8 @@ def expand_snapshot(df: DataFrame) -> DataFrame:
     """
     text = F.col("features_json")
     schema = ", ".join(f"`{k}` double" for k in CANONICAL_KEYS.values())
+    whole = F.from_json(enclosed(text), "v string, end int", {"allowNonNumericNumbers": "false"})
+    text = F.when(whole_value(text, whole["end"]), text)
     parsed = (df.withColumn("_fast", F.from_json(text, schema))
               .withColumn("_irregular", F.coalesce(text.rlike(IRREGULAR_SNAPSHOT_PATTERN),
                                                    F.lit(False))))

@@ -19,11 +19,13 @@ NUMBER_FIELDS = ["amount", "lat", "lon"]
 
 PAYLOAD_SCHEMA = ", ".join(
     f"{f} variant" for f in STRING_FIELDS + INTEGER_FIELDS + NUMBER_FIELDS
-) + ", _corrupt_record string"
+)
+ENCLOSED_SCHEMA = f"v struct<{PAYLOAD_SCHEMA.replace(' variant', ': variant')}>, end int, _corrupt_record string"
 
 JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -45,6 +47,22 @@ def _typed(field: Column, kinds: tuple[str, ...], cast: str) -> Column:
     return F.when(ok, F.call_function("variant_get", field, F.lit("$"), F.lit(cast)))
 
 
+def enclosed(value: Column) -> Column:
+    """The value as one member of an object that goes on after it.
+
+    The parser stops at the end of the first object it reads, so what follows it would
+    go unnoticed; here it spoils the enclosing object.
+    """
+    return F.concat(F.lit('{"v":'), value, F.lit(',"end":1}'))
+
+
+def whole_value(value: Column, end: Column) -> Column:
+    """Whether an enclosed value was one JSON object and nothing else."""
+    members = F.size(F.json_object_keys(enclosed(value)))
+    return (value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$") & F.coalesce(end == 1, F.lit(False))
+            & F.when(value.rlike(r'\}\s*,\s*"'), members == 2).otherwise(True))
+
+
 def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the typed payload columns, ``timestamp_text`` and ``is_object``.
 
@@ -52,10 +70,9 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
     NULL or mistyped fields, and every field of an invalid value, are NULL.
     """
     raw = F.col(value)
-    j = F.from_json(raw, PAYLOAD_SCHEMA, JSON_OPTIONS)
-    parsed = df.withColumn("_j", j)
-    is_object = (F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
-                 & raw.rlike(r"\}\s*$"))
+    parsed = df.withColumn("_w", F.from_json(enclosed(raw), ENCLOSED_SCHEMA, JSON_OPTIONS)).withColumn("_j", F.col("_w.v"))
+    is_object = (F.col("_j").isNotNull() & F.col("_w._corrupt_record").isNull()
+                 & whole_value(raw, F.col("_w.end")))
     cols = {"is_object": is_object}
     for f in STRING_FIELDS:
         cols[f"_{f}"] = _typed(F.col(f"_j.{f}"), ("STRING",), "string")
@@ -74,7 +91,7 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
     })
     nulled = {c: F.when(F.col("is_object"), F.col(c))
               for c in PAYLOAD_COLUMNS + ["timestamp_text"]}
-    return out.withColumns(nulled).drop("_j", *[f"_{f}" for f in STRING_FIELDS])
+    return out.withColumns(nulled).drop("_w", "_j", *[f"_{f}" for f in STRING_FIELDS])
 
 
 def reject_reason(parsed: DataFrame) -> Column:

@@ -3,12 +3,13 @@
 Every writer is safe to retry after a lost executor or a restarted job:
 datasets are replaced whole, logs are appended one batch partition at a time
 (a retried batch replaces only its own partition), and views are written to
-a fresh folder before the pointer to the current version moves.
+a fresh folder that readers use once it is complete.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,21 +49,30 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 def publish_view(df: DataFrame, path: str, fmt: str = "json") -> str:
     """Publish a snapshot that readers replace whole.
 
-    The snapshot goes to a new version folder; ``CURRENT`` is then rewritten
-    to name it, so a reader sees either the old or the new snapshot, never a
-    half-written one.
+    Each snapshot is a new folder, named in order of writing.  Readers take the
+    newest one that was written to its end, so the one before it serves until then.
     """
-    version = f"v-{uuid.uuid4().hex}"
-    target = os.path.join(path, version)
-    df.coalesce(1).write.mode("overwrite").format(fmt).save(target)
-    spark = df.sparkSession
-    (spark.createDataFrame([(version,)], "version string").coalesce(1)
-     .write.mode("overwrite").text(os.path.join(path, "CURRENT")))
+    target = os.path.join(path, f"v-{time.time_ns():020d}-{uuid.uuid4().hex}")
+    df.coalesce(1).write.format(fmt).save(target)
     return target
 
 
+def current_view(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete snapshot, if there is one."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    versions = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
+    return next((os.path.join(path, v) for v in versions if v.startswith("v-")
+                 and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, v), "_SUCCESS"))), None)
+
+
 def read_view(spark: SparkSession, path: str, fmt: str = "json", schema=None) -> DataFrame:
-    """Read the snapshot a view currently points to."""
-    version = spark.read.text(os.path.join(path, "CURRENT")).first()[0]
+    """Read the newest complete snapshot of a view."""
+    version = current_view(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no snapshot has been published in {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.format(fmt).load(os.path.join(path, version))
+    return reader.format(fmt).load(version)

@@ -114,7 +114,11 @@ def card_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "uploads")
+    """An uploaded file with the columns it has, so that cleaning can name those it lacks."""
+    pin_utc(spark)
+    path = table_path(root, "uploads")
+    present = set(spark.read.parquet(path).columns)
+    return spark.read.schema(T.StructType([f for f in UPLOAD_SCHEMA if f.name in present])).parquet(path)
 
 
 def feedback(spark: SparkSession, root: str) -> DataFrame:

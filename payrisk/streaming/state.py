@@ -25,19 +25,21 @@ def trailing_counts(t_sorted: np.ndarray, amt_sorted: np.ndarray, at: np.ndarray
     """Count and sum of rows with time in (x - span, x] for every x in ``at``."""
     hi = np.searchsorted(t_sorted, at, side="right")
     lo = np.searchsorted(t_sorted, at - span_us, side="right")
-    sums = np.array([amt_sorted[a:b].sum() for a, b in zip(lo, hi)], dtype="float64")
-    return hi - lo, sums
+    upto = np.concatenate([[0.0], np.cumsum(np.nan_to_num(amt_sorted))])
+    return hi - lo, upto[hi] - upto[lo]
 
 
-def make_trailing_velocity(lateness_us: int, lag_us: int = 0):
+def make_trailing_velocity(lateness_us: int, lag_us: int = 0, evict_idle: bool = True):
     """State function: trailing 1 h / 24 h velocity per holder, corrected for disorder.
 
     New rows are emitted at once with everything known so far.  When a row
     arrives out of order, rows already emitted whose windows contain it are
     emitted again with corrected values, so the latest version of every row
     is exact.  State keeps the holder's rows of the last day plus the
-    lateness limit and the tolerated lag between topic partitions, and is
-    evicted by timeouts on the arrival-time watermark.
+    lateness limit, counted back from the holder's own newest arrival: a
+    holder's messages are in one topic partition, so later ones arrive later
+    however far other partitions are ahead.  A holder without messages for as
+    long is evicted by a processing-time timeout, if ``evict_idle``.
     """
     keep_us = DAY_US + 2 * lateness_us + lag_us
 
@@ -53,7 +55,8 @@ def make_trailing_velocity(lateness_us: int, lag_us: int = 0):
                                 "amount": np.array([], dtype="float64"),
                                 "arr": np.array([], dtype="int64"), "payload": []})
         if state.hasTimedOut:
-            new = old.iloc[0:0]
+            state.remove()
+            return
         else:
             pdf = pd.concat(list(batches), ignore_index=True)
             new = pd.DataFrame({"t": _to_us(pdf["event_time"]),
@@ -81,15 +84,13 @@ def make_trailing_velocity(lateness_us: int, lag_us: int = 0):
                 "tx_count_24h": c24.astype("int64"), "amount_last_24h": s24,
                 "payload": affected["payload"].to_numpy(),
             })
-        watermark = state.getCurrentWatermarkMs() * 1000
-        cutoff = watermark - keep_us if watermark > 0 else None
-        kept = everything if cutoff is None else everything[everything["t"] >= cutoff]
+        kept = everything[everything["t"] >= everything["arr"].max() - keep_us]
         if kept.empty:
             state.remove()
             return
         state.update((kept["t"].tolist(), kept["transaction_id"].tolist(),
                       kept["amount"].tolist(), kept["arr"].tolist(), kept["payload"].tolist()))
-        expiry_ms = int((kept["t"].max() + keep_us) // 1000)
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+        if evict_idle:
+            state.setTimeoutDuration(keep_us // 1000)
 
     return step
