@@ -154,7 +154,10 @@ def prefix_signatures(shingles: np.ndarray, frequency: np.ndarray, frequent_from
 
 
 def document_signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """Fingerprint and signatures of each document."""
+    """Fingerprint and signatures of each document.
+
+    ``lacked`` is null where it would count up from 0, as it does for most documents.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
     frequent_from = int(4 * frequency.mean() + 256)
 
@@ -166,16 +169,16 @@ def document_signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
                 prints = [_fingerprint(s) for s in sets]
                 signatures, lacked = zip(*[prefix_signatures(s, shared.value, frequent_from) for s in sets])
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in signatures])])
-                rows = pa.StructArray.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)),
-                                                   pa.array(np.concatenate(lacked))], ["signature", "lacked"])
+                counts = [None if np.array_equal(x, np.arange(len(x))) else x for x in lacked]
                 yield pa.RecordBatch.from_arrays(
                     [ids[first:first + 1024], pa.array([a for a, _ in prints], pa.int64()),
                      pa.array([b for _, b in prints], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)],
-                    ["doc_id", "set_a", "set_b", "signatures"])
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signatures).view(np.int64))),
+                     pa.array(counts, pa.list_(pa.int32()))],
+                    ["doc_id", "set_a", "set_b", "signatures", "lacked"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, set_a long, set_b long, signatures array<struct<signature: long, lacked: int>>")
+        run, "doc_id long, set_a long, set_b long, signatures array<long>, lacked array<int>")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -263,21 +266,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
     first = classes.withColumnRenamed("first_id", "doc_id")
     signatures = (document_signatures(docs, frequency).join(first, ["doc_id", "set_a", "set_b"])
-                  .select("doc_id", "n_shingles", F.inline("signatures")))
+                  .select("doc_id", "n_shingles", "lacked", F.posexplode("signatures").alias("place", "signature"))
+                  .withColumn("lacked", F.coalesce(F.get("lacked", "place"), "place")).drop("place"))
     shared = materialize(_shared_signatures(signatures), "shared-signatures")
     wanted = shared.select("doc_id").distinct()
     sets = materialize(_shingle_sets(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
 
-    groups, columns = shared.withColumn("component", F.col("doc_id")), ("doc_id", "component", "n_shingles", "lacked")
-    links = None
-    for order in (F.col("doc_id"), F.xxhash64("doc_id")):
-        pivots = groups.groupBy("signature").agg(*[F.min_by(c, order).alias(f"pivot_{c}") for c in columns])
-        pairs = (groups.join(pivots, "signature").where("component <> pivot_component")
-                 .where(_promising("n_shingles", "lacked", "pivot_n_shingles", "pivot_lacked"))
-                 .select(F.col("pivot_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-        found = materialize(_verified(pairs, sets), "similar-pairs")
-        links = links.union(found) if links else found
-        groups = _open_groups(shared, links)
+    # Two pivots a group, verified together, so that the sets are read once for both.
+    columns = ("doc_id", "n_shingles", "lacked")
+    pivots = shared.groupBy("signature").agg(F.array(*[
+        F.struct(*[F.min_by(c, order).alias(f"pivot_{c}") for c in columns])
+        for order in (F.col("doc_id"), F.xxhash64("doc_id"))]).alias("pivots"))
+    pairs = (shared.join(pivots.select("signature", F.inline("pivots")), "signature").where("doc_id <> pivot_doc_id")
+             .where(_promising("n_shingles", "lacked", "pivot_n_shingles", "pivot_lacked"))
+             .select(F.least("doc_id", "pivot_doc_id").alias("a"), F.greatest("doc_id", "pivot_doc_id").alias("b")).distinct())
+    links = materialize(_verified(pairs, sets), "similar-pairs")
+    groups, columns = _open_groups(shared, links), (*columns, "component")
     # Of any two components in a group, one is not the group's first.
     lowest = groups.groupBy("signature").agg(F.min("component").alias("lowest"))
     others = (groups.join(lowest, "signature").where("component <> lowest")
