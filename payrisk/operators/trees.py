@@ -9,9 +9,9 @@ feature, rounded to float32, is below the split; a missing feature follows
 ``default_left``.
 
 The model, not the data, is brought to the driver (its size is checked).
-Tiny ensembles are compiled into one native expression; larger ones are
-scored by a vectorised NumPy traversal in an Arrow-batched UDF that receives
-only the feature columns.
+Rows are scored by a vectorised NumPy traversal in an Arrow-batched UDF that
+receives only the feature columns.  ``margin_expression`` states the same margin
+as one native expression, for small ensembles where no Python may run.
 """
 
 from __future__ import annotations
@@ -27,10 +27,6 @@ from pyspark.sql import functions as F
 
 from payrisk.session import ship_package
 
-# Largest ensemble (total nodes) that is compiled into a single expression.
-# Beyond a few dozen nodes the generated method grows too large for the JIT,
-# and the vectorised NumPy traversal is measurably faster.
-MAX_EXPRESSION_NODES = 64
 # Largest ensemble (total nodes) that may be brought to the driver at all.
 MAX_MODEL_NODES = 5_000_000
 
@@ -64,10 +60,6 @@ class Ensemble:
         p = self.base_score
         return math.log(p / (1.0 - p))
 
-    @property
-    def node_count(self) -> int:
-        return sum(t.size for t in self.trees)
-
 
 def parse_base_score(text: str) -> float:
     """The probability in a bracketed score text such as ``[1E-1]``."""
@@ -77,11 +69,16 @@ def parse_base_score(text: str) -> float:
     return float(match.group(0))
 
 
-def load_ensemble(trees: DataFrame, meta: DataFrame) -> Ensemble:
-    """Bring a stored ensemble to the driver after checking its size."""
+def check_size(trees: DataFrame) -> None:
+    """Refuse a node table that is too large to bring to the driver."""
     nodes = trees.select(F.sum(F.size("left_children"))).first()[0] or 0
     if nodes > MAX_MODEL_NODES:
         raise ValueError(f"ensemble has {nodes} nodes, above the limit {MAX_MODEL_NODES}")
+
+
+def load_ensemble(trees: DataFrame, meta: DataFrame) -> Ensemble:
+    """Bring a stored ensemble to the driver after checking its size."""
+    check_size(trees)
     header = meta.limit(2).collect()
     if len(header) != 1:
         raise ValueError("model header must have exactly one row")
@@ -183,11 +180,15 @@ def tree_arrays(ens: Ensemble):
 
 def numpy_margin(ens: Ensemble, x: np.ndarray) -> np.ndarray:
     """Margins of a batch of rows (n x features, NaN for missing)."""
-    left, right, feat, val, dleft, _ = tree_arrays(ens)
+    return _traverse(tree_arrays(ens), ens.base_margin, x)
+
+
+def _traverse(arrays, base_margin: float, x: np.ndarray) -> np.ndarray:
+    left, right, feat, val, dleft, _ = arrays
     n = x.shape[0]
     xf = x.astype(np.float32)
     split32 = val.astype(np.float32)
-    total = np.full(n, ens.base_margin)
+    total = np.full(n, base_margin)
     rows = np.arange(n)
     for i in range(left.shape[0]):
         node = np.zeros(n, dtype=np.int64)
@@ -215,10 +216,7 @@ def score(df: DataFrame, ens: Ensemble, threshold: float = 0.5,
     names = features or ens.feature_names
     check_features(ens, len(names))
     features_in = [F.col(c).cast("double") for c in names]
-    if ens.node_count <= MAX_EXPRESSION_NODES:
-        out = df.withColumn("margin", margin_expression(ens, features_in))
-    else:
-        out = df.withColumn("margin", margin_udf(df.sparkSession, ens)(*features_in))
+    out = df.withColumn("margin", margin_udf(df.sparkSession, ens)(*features_in))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
     return (out.withColumn("fraud_probability", prob)
             .withColumn("model_prediction",
@@ -232,12 +230,12 @@ def margin_udf(spark, ens: Ensemble):
     broadcast of dense NumPy arrays.
     """
     ship_package(spark)
-    shipped = spark.sparkContext.broadcast(ens)
+    shipped = spark.sparkContext.broadcast((tree_arrays(ens), ens.base_margin))
 
     @F.pandas_udf("double")
     def margin(*features: pd.Series) -> pd.Series:
         x = np.column_stack([f.to_numpy(dtype="float64", na_value=np.nan) for f in features])
-        return pd.Series(numpy_margin(shipped.value, x))
+        return pd.Series(_traverse(*shipped.value, x))
 
     return margin
 

@@ -101,13 +101,13 @@ def test_expression_numpy_and_plain_scorers_agree(spark):
         assert scored[tid].model_prediction == int(p > 0.5)
 
 
-def test_expression_and_vectorised_scorers_agree(spark, monkeypatch):
+def test_expression_and_vectorised_scorers_agree(spark):
     root = data_dir("sf0.01")
     ens = live.stored_ensemble(spark, root)
     rows = live.serving_feature_vectors(spark, root)
-    monkeypatch.setattr(trees, "MAX_EXPRESSION_NODES", 10 ** 6)
-    native = {r.transaction_id: r.margin for r in trees.score(rows, ens).collect()}
-    monkeypatch.setattr(trees, "MAX_EXPRESSION_NODES", 0)
+    features = [F.col(c).cast("double") for c in ens.feature_names]
+    native = {r.transaction_id: r.margin for r in
+              rows.select("transaction_id", trees.margin_expression(ens, features).alias("margin")).collect()}
     batched = {r.transaction_id: r.margin for r in trees.score(rows, ens).collect()}
     assert native.keys() == batched.keys()
     assert all(native[k] == pytest.approx(batched[k], abs=1e-9) for k in native)
@@ -136,6 +136,14 @@ def test_bundle_roundtrip_and_feature_check(spark):
         load_bundle(spark, path, expected_features=len(config.MODEL_FEATURES))
 
 
+def test_oversized_bundle_is_refused(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="bundle-test-"), "b")
+    save_bundle(spark, Bundle({"m": small_ensemble()}, {"m": 1.0}, 0.4, None), path)
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 2)
+    with pytest.raises(ValueError, match="above the limit"):
+        load_bundle(spark, path)
+
+
 def test_seal_roundtrip_and_tampering(spark):
     key = bytes(range(32))
     # Made-up payload texts for the test, Unicode included.
