@@ -4,6 +4,9 @@ Each language has a binary codeword.  One classifier a bit weighs the
 three-byte grams of a text; the language whose codeword loses least against
 the predicted bits, each bit weighed by its reliability, is the answer.
 Texts whose two best codewords are almost as good as each other are flagged.
+The best language may still be wrong for a text in none of them, so a text whose
+grams are much less likely in every language than those of labelled texts of its
+length has no known language.
 """
 
 from __future__ import annotations
@@ -23,6 +26,13 @@ from payrisk.session import ship_package
 
 UNDETERMINED = "und"
 GRAM_BITS = 16
+#: Share of each language's gram rates that goes evenly to all grams, those never seen included.
+UNSEEN = 0.05
+#: Powers of two of a text's length that have a floor, and the labelled texts that one needs.
+LENGTHS, LEAST_TEXTS = 12, 20
+#: A floor lies below the median of the labelled texts by this many times the distance to their
+#: lowest hundredth, and by this share of the distance to a text of unseen grams at least.
+SLACK, LEAST_GAP = 2.0, 0.4
 #: Lower-case ASCII letters stay, upper-case ones become lower-case, other ASCII separates
 #: words; bytes of other letters stay.
 FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32
@@ -31,13 +41,19 @@ FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 el
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, their codewords (+1 or -1 a bit), gram weights by bit, and each bit's reliability."""
+    """Languages, their codewords (+1 or -1 a bit), gram weights by bit, and each bit's reliability.
+
+    ``weights`` has one more column a language: the log rate of each gram in it.
+    ``floors`` has, by language and power of two of a text's number of grams, the
+    least mean log rate of a text in that language.
+    """
 
     languages: tuple[str, ...]
     codes: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
     sharpness: float
+    floors: np.ndarray
 
 
 def codewords(classes: int, seed: int = 7) -> np.ndarray:
@@ -79,18 +95,45 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes[keep], counts
 
 
-def _margins(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Mean weight of the grams of each text, by bit; zero for a text without grams."""
+def _margins(weights: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Mean weight of the grams of each text, by column, and their number; zero for a text without grams."""
     data, offsets = utf8_buffers(texts)
-    margins = np.zeros((len(texts), weights.shape[1]), np.float32)
+    margins, sizes = np.zeros((len(texts), weights.shape[1]), np.float32), np.zeros(len(texts), np.int64)
     for first, last in text_slices(offsets, 1 << 20):
         own = offsets[first:last + 1]
         grams, counts = _grams(data[own[0]:own[-1]], own - own[0])
+        sizes[first:last] = counts
         full = np.flatnonzero(counts)
         if len(full):
             starts = np.concatenate([[0], np.cumsum(counts[full])[:-1]])
             margins[first + full] = np.add.reduceat(weights[grams], starts, axis=0) / counts[full, None]
-    return margins
+    return margins, sizes
+
+
+def _floors(log_rates: np.ndarray, texts: list[str]) -> np.ndarray:
+    """Least mean log rate of a language's texts, by power of two of their number of grams.
+
+    Measured on the first grams of the texts given, by quantiles, so that stray ones don't move it.
+    Lengths that too few texts reach take the floor of the next shorter one.
+    """
+    grams, counts = _grams(*utf8_buffers(pa.array(texts, pa.string())))
+    upto = np.concatenate([[0], np.cumsum(log_rates[grams], dtype=np.float64)])
+    starts = np.cumsum(counts) - counts
+    floors = np.full(LENGTHS, -np.inf)
+    for power in range(LENGTHS):
+        own = starts[counts >= 1 << power]
+        if len(own) < LEAST_TEXTS:
+            floors[power:] = floors[power - 1] if power else -np.inf
+            break
+        low, median = np.quantile((upto[own + (1 << power)] - upto[own]) / (1 << power), [0.01, 0.5])
+        floors[power] = median - max(SLACK * (median - low), LEAST_GAP * (median - log_rates.min()))
+    return floors
+
+
+def _familiar(model: LanguageModel, log_rates: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the grams of each text are as likely as those of texts in some language; a text without grams passes."""
+    power = np.clip(np.log2(np.maximum(sizes, 1)).astype(int), 0, LENGTHS - 1)
+    return (sizes == 0) | (log_rates >= model.floors[:, power].T).any(1)
 
 
 def _decode(model: LanguageModel, margins: np.ndarray) -> np.ndarray:
@@ -107,13 +150,14 @@ def fit_language(rows: DataFrame, text: str = "text", label: str = "lang", per_c
 
     A bit's weights are the log ratio of gram rates between the languages on
     either side of it, every language counting alike.  A fifth of the sample
-    measures how reliable each bit is.  Without labelled rows the model answers
+    measures how reliable each bit is, and how likely the grams of a text in each language are.  Without labelled rows the model answers
     ``und`` for every text.
     """
     sample = labelled_sample(rows, text, label, per_class, excerpt)
     languages = tuple(sorted({y for _, y in sample}))
     if not languages:
-        return LanguageModel((), np.zeros((0, 1)), np.zeros((1 << GRAM_BITS, 1), np.float32), np.ones(1), 1.0)
+        return LanguageModel((), np.zeros((0, 1)), np.zeros((1 << GRAM_BITS, 1), np.float32), np.ones(1), 1.0,
+                             np.zeros((0, LENGTHS)))
     codes = codewords(len(languages))
     truth = np.array([languages.index(y) for _, y in sample])
     held = np.arange(len(sample)) % 5 == 0
@@ -126,17 +170,21 @@ def fit_language(rows: DataFrame, text: str = "text", label: str = "lang", per_c
         rates[k] = counts / counts.sum()
     weights = np.stack([np.log(rates[bit > 0].mean(0)) - np.log(rates[bit < 0].mean(0))
                         if (bit < 0).any() else np.ones(1 << GRAM_BITS) for bit in codes.T], 1).astype(np.float32)
-    margins = _margins(weights, pa.array([t for t, _ in sample]))[held]
+    margins = _margins(weights, pa.array([t for t, _ in sample]))[0][held]
     right = (margins * codes[truth[held]] > 0).mean(0)
     reliability = np.clip(np.log((right + 0.01) / (1.01 - right)), 0.1, 5)
     typical = float(np.median(np.abs(margins))) or 1.0
-    return LanguageModel(languages, codes, weights, reliability / reliability.sum() * codes.shape[1], 3 / typical)
+    log_rates = np.log((1 - UNSEEN) * rates + UNSEEN / rates.shape[1]).astype(np.float32)
+    floors = np.stack([_floors(log_rates[k], [t for (t, _), y, h in zip(sample, truth, held) if y == k and h])
+                       for k in range(len(languages))])
+    return LanguageModel(languages, codes, np.concatenate([weights, log_rates.T], 1),
+                         reliability / reliability.sum() * codes.shape[1], 3 / typical, floors)
 
 
 def predict_language(model: LanguageModel, text: Column, ambiguous_below: float = 0.6) -> Column:
     """Struct of ``lang``, ``score`` (0 to 1) and ``ambiguous`` for each text.
 
-    A text that is null or has no letter is ``und`` with score 0.  ``ambiguous``
+    A text that is null, has no letter or is in none of the languages is ``und`` with score 0.  ``ambiguous``
     says that the best language holds less than ``ambiguous_below`` of the
     share of the two best.
     """
@@ -148,15 +196,19 @@ def predict_language(model: LanguageModel, text: Column, ambiguous_below: float
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if not model.languages:
                 best, score, close = np.zeros(len(texts), int), np.zeros(len(texts)), np.ones(len(texts), bool)
+                known = lettered
             else:
-                shares = _decode(model, _margins(model.weights, texts))
+                margins, sizes = _margins(model.weights, texts)
+                bits = model.codes.shape[1]
+                known = lettered & _familiar(model, margins[:, bits:], sizes)
+                shares = _decode(model, margins[:, :bits])
                 best = shares.argmax(1)
                 top = np.sort(shares, 1)[:, -2:]
                 score, close = top[:, -1], top[:, -1] < ambiguous_below * top.sum(1)
-            best = np.where(lettered, best, len(model.languages))
+            best = np.where(known, best, len(model.languages))
             yield pa.StructArray.from_arrays(
-                [pa.array(names[best], pa.string()), pa.array(np.where(lettered, score, 0.0), pa.float64()),
-                 pa.array(close | ~lettered)], ["lang", "score", "ambiguous"])
+                [pa.array(names[best], pa.string()), pa.array(np.where(known, score, 0.0), pa.float64()),
+                 pa.array(close | ~known)], ["lang", "score", "ambiguous"])
 
     return predict(text)
 
@@ -171,7 +223,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is in a known language, with their own columns only.
 
-    Rows go whose text is null or has no letter.
+    Rows go whose text is null, has no letter or is in none of the model's languages.
     """
     ship_package(docs.sparkSession)
     return docs.where(predict_language(model, F.col(text))["lang"] != UNDETERMINED)

@@ -176,6 +176,18 @@ def test_classifiers_on_held_out_texts(spark):
     assert {r["language"]["lang"] for r in language.identify_language(odd, speech).collect()} == {"und"}
 
 
+def test_texts_in_no_learned_language_go(spark):
+    # The learned languages and the letter junk are made up for the test.
+    known = [(i, prose(i, 60), "a") for i in range(300)] + \
+            [(i + 300, prose(i, 60).translate(str.maketrans("aeiou", "äöüéè")), "b") for i in range(300)]
+    table = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    speech = language.fit_language(table.where("doc_id % 3 > 0"))
+    strange = [(1000, "Сегодня хорошая погода, и мы идём гулять в парк."), (1001, "今日は天気がいいので公園へ散歩に行きます。"),
+               (1002, "xqzj wkvp zzgf qqpl hjkw ypfg cwqz")]
+    mixed = table.where("doc_id % 3 = 0").select("doc_id", "text").union(spark.createDataFrame(strange, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in language.drop_undetermined(mixed, speech).collect()) == list(range(0, 600, 3))
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert jaccard.similar_documents(none).isEmpty() and packing.pack_documents(none).isEmpty()
