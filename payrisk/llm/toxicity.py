@@ -28,7 +28,8 @@ WINDOW, OVERLAP = 256, 16
 #: Shortest passage, in bytes, that tells toxic from ordinary text and that the compressor matches.
 PASSAGE = 6
 ORDINARY_DICTIONARY_BYTES = 16_384
-TOXIC_DICTIONARY_BYTES = 32_768
+#: Chance that texts dealt at random put all of a passage's occurrences into toxic ones, up to which it counts.
+CHANCE = 0.001
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,8 @@ def _toxic_content(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
     """Passages that recur in toxic texts and are practically absent from ordinary ones.
 
     Near copies count as one text, or whatever a copied text says would recur.
+    How many texts a passage must recur in depends on the number of ordinary
+    texts that could have had it, not on a share of the toxic ones, so rare wording counts too.
     """
     toxic = list({_near_copy_key(t): t for t in toxic}.values())
     if not toxic:
@@ -73,7 +76,7 @@ def _toxic_content(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
         part, counts = np.unique(np.concatenate([np.unique(_passages(t)) for t in toxic[i:i + 256]]), return_counts=True)
         runs, at = np.unique(np.concatenate([runs, part]), return_inverse=True)
         texts_with = np.bincount(at, np.concatenate([texts_with, counts]))
-    recurring = texts_with >= max(3, 0.004 * len(toxic))
+    recurring = texts_with >= max(3, np.log(CHANCE) / np.log(len(toxic) / (len(toxic) + max(1, len(ordinary)))))
     runs, texts_with = runs[recurring], texts_with[recurring]
     if not len(runs):
         return b""
@@ -90,12 +93,11 @@ def _toxic_content(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
             for run in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1):
                 key = text[run[0]:run[-1] + PASSAGE]
                 stretches[key] = stretches.get(key, 0) + 1
-    content, size, held = [], 0, set()
+    content, held = [], set()
     for stretch, _ in sorted(stretches.items(), key=lambda x: (-x[1], x[0])):
         new = set(_passages(stretch).tolist())
-        if new - held and size + len(stretch) < TOXIC_DICTIONARY_BYTES:
+        if new - held:
             content.append(stretch)
-            size += len(stretch) + 1
             held |= new
     return b"\0".join(reversed(content)) + b"\0" if content else b""
 
@@ -116,8 +118,9 @@ class _Gains:
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+        reach = max(17, (len(content) + WINDOW + OVERLAP).bit_length())  # the whole dictionary stays in the window
         settings = zstandard.ZstdCompressionParameters(
-            window_log=17, hash_log=16, chain_log=16, search_log=3, min_match=PASSAGE,
+            window_log=reach, hash_log=16, chain_log=16, search_log=3, min_match=PASSAGE,
             target_length=16, strategy=zstandard.STRATEGY_GREEDY, write_content_size=False,
             write_checksum=False, write_dict_id=False)
         if len(content) < 8:
@@ -137,7 +140,7 @@ class _Gains:
         return best
 
 
-def fit_toxicity(rows: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 4_000,
+def fit_toxicity(rows: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 8_000,
                  excerpt: int = 8_000) -> ToxicityModel:
     """Fit on a sample of rows labelled 1 (toxic) or 0, bounded as in ``labelled_sample``.
 

@@ -188,6 +188,15 @@ def test_texts_in_no_learned_language_go(spark):
     assert sorted(r["doc_id"] for r in language.drop_undetermined(mixed, speech).collect()) == list(range(0, 600, 3))
 
 
+def test_rare_toxic_wording_enters_the_dictionary():
+    # Invented insults, each in a three-hundredth of the toxic texts.
+    insults = ["".join(np.random.default_rng(i).choice(list("bcfghjpqwyz"), 9)) for i in range(300)]
+    toxic = [toxicity._encode(f"{prose(i, 12)} {insults[i % 300]} {prose(i + 5000, 12)}") for i in range(1500)]
+    ordinary = [toxicity._encode(prose(i + 10_000, 25)) for i in range(4500)]
+    content = toxicity._toxic_content(toxic, ordinary)
+    assert all(insult.encode() in content for insult in insults)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert jaccard.similar_documents(none).isEmpty() and packing.pack_documents(none).isEmpty()
