@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.tokens import RANK_FILE, byte_bpe, tokenizer_file
+from payrisk.llm.tokens import RANK_FILE, byte_bpe, encode, tokenizer_file
 from payrisk.session import materialize, ship_package
 
 #: Lengths a bucket: sums run within buckets, and over bucket totals between them.
@@ -23,7 +23,7 @@ def token_count(text: Column, rank_file: str | None = None) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = byte_bpe(path)
         for texts in batches:
-            yield pa.array([len(encoding.encode_ordinary(t.as_py() or "")) for t in texts], pa.int64())
+            yield pa.array([len(encode(encoding, t.as_py())) for t in texts], pa.int64())
 
     return count(text)
 

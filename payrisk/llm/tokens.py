@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -23,13 +24,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def byte_bpe(path: str) -> tiktoken.Encoding:
     """The encoding of a rank file.  Its ids are those of the JSON file of the same vocabulary.
 
-    Strings that name special tokens are ordinary text.
+    The JSON file, beside the rank file, names the added tokens such as the end-of-text marker.
     """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Token ids of a whole text; none for a null."""
-    return np.array(encoding.encode_ordinary(text), np.uint32) if text else np.zeros(0, np.uint32)
+    """Token ids of a whole text; none for a null.  An added token in the text is one id."""
+    return np.array(encoding.encode(text, allowed_special="all"), np.uint32) if text else np.zeros(0, np.uint32)

@@ -91,6 +91,18 @@ def test_packed_pieces_rebuild_every_document(docs):
         assert own.length.sum() == 2048 or bin(own.length.sum()).count("1") == 1
 
 
+def test_end_of_text_marker_is_one_token(spark):
+    text = "one  <|endoftext|> two<|endoftext|>"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    marked = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert ids.count(50256) == 2 and marked.select(token_counts.token_count(F.col("text"))).first()[0] == len(ids)
+    pieces = packing.pack_documents(marked).orderBy("start").collect()
+    whole = np.array(ids + [1], "<u4")
+    assert [zlib.crc32(whole[p["start"]:p["start"] + p["length"]].tobytes()) for p in pieces] == [p["ids_crc32"] for p in pieces]
+    assert sum(p["length"] for p in pieces) == len(whole)
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(cells, bits=3)
