@@ -144,6 +144,32 @@ def test_licenses_are_found_whole(docs):
     assert [(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect()] == [(20, "MIT")]
 
 
+def test_licenses_and_versions_are_told_apart(spark):
+    free = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+            "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+           "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+           "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    texts = {
+        "GPL-2.0": free.format("program", "General", "2"), "GPL-3.0": free.format("program", "General", "3"),
+        "LGPL-2.1": free.format("library", "Lesser General", "2.1"), "AGPL-3.0": free.format("program", "Affero General", "3"),
+        "GPL-2.0 ": "This work is licensed under the GNU General Public License, version 2.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "BSD-2-Clause": bsd + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
+        "BSD-3-Clause": bsd + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                              "promote products derived from this software without specific prior written permission."}
+    names = [name.strip() for name in texts]
+    rows = [(i, f"{prose(i, 30)} {t} {prose(i + 50, 30)}") for i, t in enumerate(texts.values())] + [(99, " ".join(texts.values()))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found if r["doc_id"] < 99) == list(enumerate(names))
+    assert [r["license"] for r in sorted(found, key=lambda r: r["start_word"]) if r["doc_id"] == 99] == names
+
+
 def test_search_equals_scoring_every_document(spark):
     texts = [prose(i, 40) for i in range(300)] + ["", None]
     corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
