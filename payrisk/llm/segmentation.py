@@ -84,7 +84,7 @@ def load_pieces(path: str) -> Pieces:
 def _filter_words(pieces: Pieces, letters: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
     """Forward filtering of words of one length (rows of code points).
 
-    For each word, end position and piece length: the piece's id (minus the code
+    For each word, end position and piece length: the piece's id (-1 minus the code
     point, where a character is spelt in bytes) and the cumulative chance of
     pieces up to that length.
     """
@@ -98,7 +98,7 @@ def _filter_words(pieces: Pieces, letters: np.ndarray, sharpness: float) -> tupl
             key = key * _BASE + letters[:, start + size - 1].astype(np.uint64) + np.uint64(1)
             found, weight = pieces.find(key)
             if size == 1:
-                found = np.where(np.isinf(weight), -letters[:, start].astype(np.int32), found)
+                found = np.where(np.isinf(weight), -1 - letters[:, start].astype(np.int32), found)
                 weight = np.where(np.isinf(weight), pieces.byte_weight, weight)
             ids[:, start + size, size - 1], weights[:, start + size, size - 1] = found, weight * sharpness
     total = np.full((count, length + 1), -np.inf)
@@ -129,7 +129,7 @@ def _sample_long(pieces: Pieces, word: str, seed: np.uint64, place: int, sharpne
             if known := pieces.ids.get(word[start:end]):
                 own.append((start, known[0], known[1]))
             elif start == end - 1:
-                own.append((start, -ord(word[start]), pieces.byte_weight))
+                own.append((start, -1 - ord(word[start]), pieces.byte_weight))
         paths = np.array([total[s] + w * sharpness for s, _, w in own])
         chance = np.exp(paths - paths.max())
         total[end] = paths.max() + np.log(chance.sum())
@@ -189,7 +189,7 @@ def sample_pieces(pieces: Pieces, texts: list[str], seeds: np.ndarray, sharpness
     order = np.argsort(places)
     places, ids = places[order], ids[order]
     if (spelt := np.flatnonzero(ids < 0)).size:
-        letters, kind = np.unique(-ids[spelt], return_inverse=True)
+        letters, kind = np.unique(-1 - ids[spelt], return_inverse=True)
         spelling = [pieces.byte_ids[list((SPACE if c == ord(LITERAL) else chr(c)).encode())] for c in letters]
         width = np.ones(len(ids), np.int64)
         width[spelt] = np.array([len(s) for s in spelling])[kind]

@@ -113,6 +113,8 @@ def test_hilbert_neighbours_are_one_step_apart():
 def test_segmentation_is_lossless_and_reproducible(docs):
     first = segmentation.segment(docs).withColumn("back", segmentation.decode(F.col("pieces")))
     assert first.where("not (text <=> back)").count() == 0
+    nul = docs.sparkSession.createDataFrame([(1, "a\0b \0\0"), (2, "\0"), (3, "x" * 30 + "\0" + "y" * 30)], "doc_id long, text string")
+    assert segmentation.segment(nul).where(segmentation.decode(F.col("pieces")) != F.col("text")).count() == 0
     again = segmentation.segment(docs.repartition(7)).select(F.xxhash64("doc_id", "pieces")).collect()
     assert sorted(again) == sorted(first.select(F.xxhash64("doc_id", "pieces")).collect())
 
