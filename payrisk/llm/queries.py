@@ -81,9 +81,11 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """One sampled SentencePiece segmentation of every document."""
+    """One sampled SentencePiece segmentation of every document, and whether decoding it restores the text."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    return segmentation.segment(docs).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    return (segmentation.segment(docs)
+            .select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                    segmentation.decode(F.col("pieces")).eqNullSafe(F.col("text")).alias("restored")))
 
 
 def search_hits(spark: SparkSession, root: str) -> DataFrame:

@@ -235,9 +235,9 @@ def decode(pieces_column: Column, model_file: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = load_pieces(path).bytes
+        table = np.array(load_pieces(path).bytes, object)
         for batch in batches:
-            yield pa.array([None if ids is None else b"".join([table[i] for i in ids])[1:].decode()
-                            for ids in batch.to_pylist()], pa.string())
+            yield pa.array([b"".join(table[ids.values.to_numpy()].tolist())[1:].decode() if ids.is_valid else None
+                            for ids in batch], pa.string())
 
     return join(pieces_column)

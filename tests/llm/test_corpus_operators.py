@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from payrisk.llm import (components, embeddings, jaccard, language, licenses, packing, search, segmentation,
+from payrisk.llm import (components, embeddings, jaccard, language, licenses, packing, queries, search, segmentation,
                          token_counts, toxicity, warc)
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "san", "du", "ve", "or") for b in ("ra", "n", "ti", "sol", "be", "x")]
@@ -119,6 +119,12 @@ def test_segmentation_is_lossless_and_reproducible(docs):
     assert sorted(again) == sorted(first.select(F.xxhash64("doc_id", "pieces")).collect())
 
 
+def test_segmentations_say_whether_texts_come_back(spark, docs, tmp_path):
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert len(rows) == docs.count() and all(r["restored"] for r in rows)
+
+
 def test_context_limits_equal_direct_sums(docs):
     lengths = [r[0] for r in docs.select(token_counts.token_count(F.col("text"))).collect()]
     for r in token_counts.context_limits(token_counts.length_histogram(docs)).collect():
