@@ -12,6 +12,7 @@ with a probability of RECALL.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -180,39 +181,44 @@ def _compare(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "node long, links long, near long")
 
 
+def _links(classes: DataFrame, length: int) -> DataFrame:
+    """Links of distinct vectors that all have one length."""
+    passed = materialize(_filter_rows(classes, CapFilters(length, classes.count())), "passed-filters")
+    hits = passed.select("node", F.explode("filters").alias("filter"))
+
+    # Filters with many vectors are split into blocks; every two blocks meet in one place.
+    sizes = (hits.groupBy("filter").count().where("count > 1")
+             .select("filter", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
+    placed = (hits.join(sizes, "filter").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+              .select("node", "filter", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                      (F.col("block") > F.col("other")).alias("side"))
+              .join(passed, "node"))
+    return materialize(_compare(placed.repartition("filter", "low", "high").sortWithinPartitions("filter", "low", "high")),
+                       "vector-links")
+
+
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     """Link vectors (``vec_id``, ``embedding``) with a cosine of at least COSINE.
 
     One row a vector: ``vec_id``; ``n_links``, other vectors linked to it;
     ``component_id``, the smallest id reachable by links; ``kept``, whether that is
     its own.  Vectors that are null, empty, zero, or hold null or non-finite components
-    link with nothing, nor do vectors of a length other than the most common one.  Equal
+    link with nothing, others with vectors of their own length only.  Equal
     vectors are compared as one and count as often as they occur.  Other columns are ignored.
     """
     ship_package(vectors.sparkSession)
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
     usable = vectors.where("vec_id is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0) and "
                            "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
+    lengths = sorted(r["n"] for r in usable.select(F.size("embedding").alias("n")).distinct().collect())
+    if not lengths:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
-    classes = materialize(usable.where(F.size("embedding") == lengths["n"]).groupBy("embedding")
+    classes = materialize(usable.groupBy("embedding")
                           .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
     classes = classes.select("node", "copies", "embedding")
-    passed = materialize(_filter_rows(classes, CapFilters(lengths["n"], classes.count())), "passed-filters")
-    hits = passed.select("node", F.explode("filters").alias("filter"))
-
-    # Filters with many vectors are split into blocks; every two blocks meet in one place.
-    sizes = (hits.groupBy("filter").count().where("count > 1")
-             .select("filter", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    placed = (hits.join(sizes, "filter").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .select("node", "filter", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      (F.col("block") > F.col("other")).alias("side"))
-              .join(passed, "node"))
-    found = materialize(_compare(placed.repartition("filter", "low", "high").sortWithinPartitions("filter", "low", "high")),
-                        "vector-links")
+    found = reduce(DataFrame.union, [_links(classes.where(F.size("embedding") == n), n) for n in lengths])
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("near").alias("b")))
     state = (classes.join(links, "node", "left").join(groups, "node", "left")

@@ -206,6 +206,13 @@ def test_near_vectors_match_brute_force(spark):
     assert sum(r["n_links"] for r in got) >= 0.95 * sum(want.values())
 
 
+def test_vectors_link_within_every_length(spark):
+    rows = [(i, [1.0, 0.01 * i, 0.0, 0.5]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [1.01, 2.0]), (20, [3.0]), (21, [4.0])]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == \
+        {**{i: (4, 0) for i in range(5)}, **{i: (2, 10) for i in (10, 11, 12)}, 20: (1, 20), 21: (1, 20)}
+
+
 def test_classifiers_on_held_out_texts(spark):
     # Invented insults and invented languages; no text is real.
     rows = [(i, prose(i, 60) + (" zorgfink " if i % 4 == 0 else " ") + prose(i + 999, 60), int(i % 4 == 0)) for i in range(400)]
