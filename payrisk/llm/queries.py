@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import embeddings, jaccard, language, licenses, packing, search, segmentation, token_counts, toxicity, warc
+from payrisk.llm import (centroids, curriculum, embeddings, jaccard, language, licenses, packing, search, segmentation,
+                         token_counts, toxicity, warc)
 from payrisk.llm.corpus import bounded_labels, fold_of
+from payrisk.session import materialize
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -92,3 +94,16 @@ def search_hits(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches among all documents for the whole text of every twentieth."""
     docs = _table(spark, root, "documents")
     return search.search(docs, docs.where("doc_id % 20 = 0"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors in 40 clusters, after five rounds of exact k-means."""
+    return centroids.cluster_vectors(_table(spark, root, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix as large as the corpus takes of each document, sources weighing 1, 2 and 3 in turn."""
+    docs = _table(spark, root, "documents")
+    order = materialize(curriculum.mix_documents(docs, curriculum.cycling_schedule(docs)), "training-order")
+    return (order.groupBy("doc_id", "size", "source_size", "target")
+            .agg(F.sum("words").alias("taken"), F.min("position").alias("first_position")))
