@@ -6,15 +6,18 @@
 
 ``retrain`` is the daily job (a rerun for the same day replaces that day's
 outputs); ``screen`` screens one uploaded file on demand; ``stream`` starts
-the live stages as long-running queries.
+the live stages as long-running queries.  With ``retrain --deploy DIR`` and
+``stream --bundles DIR`` the scorer takes up each new bundle while it runs.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 
 from payrisk.session import local_session
+from payrisk.sources.bundle import deploy_bundle, load_bundle
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--root", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--as-of", default=None)
+    r.add_argument("--deploy", default=None, help="folder where live scorers look for new bundles")
     s = sub.add_parser("screen")
     s.add_argument("--upload", required=True)
     s.add_argument("--log", required=True)
@@ -32,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--root", required=True)
     t.add_argument("--folder", required=True)
     t.add_argument("--trigger-seconds", type=int, default=10)
+    t.add_argument("--bundles", default=None, help="folder where retrained bundles are deployed")
+    t.add_argument("--shadow", action="store_true", help="let every payment pass, record what would have fired")
     parser.add_argument("--cores", type=int, default=8)
     args = parser.parse_args(argv)
     spark = local_session(cores=args.cores)
@@ -40,6 +46,9 @@ def main(argv: list[str] | None = None) -> None:
         day = dt.date.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc).date()
         as_of = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
         retraining.daily_retraining(spark, args.root, args.out, as_of).show(truncate=False)
+        if args.deploy:
+            saved = os.path.join(args.out, as_of.strftime("%Y-%m-%d"), "bundle")
+            deploy_bundle(spark, load_bundle(spark, saved), args.deploy)
     elif args.command == "screen":
         from payrisk.plans import screening
         from payrisk.sources.tables import read_transactions
@@ -53,7 +62,8 @@ def main(argv: list[str] | None = None) -> None:
                    jobs.run_windows(spark, args.folder, once=False,
                                     trigger_seconds=args.trigger_seconds),
                    jobs.run_scoring(spark, args.root, args.folder, once=False,
-                                    trigger_seconds=args.trigger_seconds)]
+                                    trigger_seconds=args.trigger_seconds, bundles=args.bundles,
+                                    shadow=args.shadow)]
         for q in queries:
             q.awaitTermination()
 

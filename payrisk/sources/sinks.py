@@ -52,13 +52,21 @@ def publish_view(df: DataFrame, path: str, fmt: str = "json") -> str:
     Each snapshot is a new folder, named in order of writing.  Readers take the
     newest one that was written to its end, so the one before it serves until then.
     """
-    target = os.path.join(path, f"v-{time.time_ns():020d}-{uuid.uuid4().hex}")
+    target = new_version(path)
     df.coalesce(1).write.format(fmt).save(target)
     return target
 
 
-def current_view(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete snapshot, if there is one."""
+def new_version(path: str) -> str:
+    """A folder name in ``path`` that sorts behind all earlier ones."""
+    return os.path.join(path, f"v-{time.time_ns():020d}-{uuid.uuid4().hex}")
+
+
+def current_view(spark: SparkSession, path: str, written_last: str = "_SUCCESS") -> str | None:
+    """Folder of the newest complete snapshot, if there is one.
+
+    A snapshot is complete once it holds the file ``written_last``.
+    """
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,7 +74,7 @@ def current_view(spark: SparkSession, path: str) -> str | None:
         return None
     versions = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
     return next((os.path.join(path, v) for v in versions if v.startswith("v-")
-                 and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, v), "_SUCCESS"))), None)
+                 and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, v), written_last))), None)
 
 
 def read_view(spark: SparkSession, path: str, fmt: str = "json", schema=None) -> DataFrame:
