@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--root", required=True)
     t.add_argument("--folder", required=True)
     t.add_argument("--trigger-seconds", type=int, default=10)
+    t.add_argument("--key-file", default=None, help="file with the 32-byte key of a sealed topic")
     t.add_argument("--bundles", default=None, help="folder where retrained bundles are deployed")
     t.add_argument("--shadow", action="store_true", help="let every payment pass, record what would have fired")
     parser.add_argument("--cores", type=int, default=8)
@@ -56,7 +57,11 @@ def main(argv: list[str] | None = None) -> None:
         screening.screen_and_log(upload, args.log, args.upload_id).show(truncate=False)
     else:
         from payrisk.streaming import jobs
-        queries = [jobs.run_gateway(spark, args.root, args.folder, once=False),
+        key = None
+        if args.key_file:
+            with open(args.key_file, "rb") as file:
+                key = file.read()
+        queries = [jobs.run_gateway(spark, args.root, args.folder, once=False, key=key),
                    jobs.run_first_arrivals(spark, args.folder, once=False),
                    jobs.run_velocity(spark, args.folder, once=False),
                    jobs.run_windows(spark, args.folder, once=False,

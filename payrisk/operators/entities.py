@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk import config
+from payrisk.functions.money import exact_sum
+from payrisk.operators.components import connected_components
 
 
 def shared_entity(df: DataFrame, entity: str, user: str = "user_id",
@@ -64,3 +66,25 @@ def entity_risk(df: DataFrame, shared_devices: DataFrame, shared_ips: DataFrame)
                          F.when(F.col("shared_ip"), F.lit("Shared IP")),
                          F.when(F.col("risky_merchant"), F.lit("High Risk Merchant")))
     return out.withColumn("is_ring_fraud", ring.cast("int")).withColumn("ring_reason", reason)
+
+
+def holder_rings(df: DataFrame, entities: tuple[str, ...] = ("device_id", "ip_address"), user: str = "user_id",
+                 amount: str = "amount") -> DataFrame:
+    """Card holders linked, directly or through others, by anything they share.
+
+    One row per holder in a ring of two or more: ``ring_id`` (its smallest holder), ``ring_users``, and
+    the holder's own ``tx_count`` and exact ``total_amount``.  Of a shared device or address every holder is
+    linked to the smallest one only, so its links are as many as its holders, and they are
+    spread over tasks.
+    """
+    holders = (df.where(F.col(user).isNotNull())
+               .select(user, amount, F.explode(F.array(*[F.struct(F.lit(e).alias("kind"), F.col(e).alias("name"))
+                                                         for e in entities])).alias("e"))
+               .select(F.col(user).alias("a"), "e.*").where(F.col("name").isNotNull()).distinct())
+    shared = (holders.groupBy("kind", "name").agg(F.min("a").alias("b"), F.max("a").alias("_last"))
+              .where(F.col("b") < F.col("_last")).drop("_last"))
+    rings = connected_components(holders.join(shared, ["kind", "name"]).select("a", "b"))
+    sizes = rings.groupBy("component").agg(F.count(F.lit(1)).alias("ring_users"))
+    own = (df.groupBy(user).agg(F.count(F.lit(1)).alias("tx_count"), exact_sum(F.col(amount)).alias("total_amount")))
+    return (rings.join(sizes, "component").join(own, F.col("node") == F.col(user))
+            .select(user, F.col("component").alias("ring_id"), "ring_users", "tx_count", "total_amount"))

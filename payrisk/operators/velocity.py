@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from payrisk.functions import money
+
 MICROS_PER_SECOND = 1_000_000
 DAY_SECONDS = 86_400
 
@@ -24,6 +26,18 @@ DAY_SECONDS = 86_400
 DEFAULT_SPANS = {"1h": 3_600, "24h": 86_400}
 
 
+def _sum_in_span(amount: Column, sign: Column, sofar: WindowSpec) -> Column:
+    """What has entered a span less what has left it, to the cent.
+
+    Amounts too large or not finite count while they are in the span and leave nothing behind.
+    """
+    usual = F.sum(money.exact(amount) * sign.cast("decimal(1,0)")).over(sofar)
+    outsized = money.outsized(amount)
+    inside = F.sum(F.when(outsized.isNotNull(), sign)).over(sofar)
+    return (F.coalesce(usual.cast("double"), F.lit(0.0))
+            + F.when(inside > 0, F.sum(outsized * sign).over(sofar)).otherwise(0.0))
+
+
 def trailing_velocity(df: DataFrame, spans: Mapping[str, int] = DEFAULT_SPANS,
                       user: str = "user_id", ts: str = "timestamp",
                       amount: str = "amount", bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -56,7 +70,7 @@ def trailing_velocity(df: DataFrame, spans: Mapping[str, int] = DEFAULT_SPANS,
         sign = F.when(F.col("_delay") == 0, 1).when(F.col("_delay") == seconds, -1).otherwise(0)
         known = F.sum(F.when(F.col(amount).isNotNull(), sign)).over(sofar)
         cols[f"tx_count_{name}"] = F.sum(sign).over(sofar)
-        cols[f"amount_sum_{name}"] = F.when(known > 0, F.sum(F.col(amount) * sign).over(sofar))
+        cols[f"amount_sum_{name}"] = F.when(known > 0, _sum_in_span(F.col(amount), sign, sofar))
     return (events.withColumns(cols)
             .where((F.col("_copy") == 0) & (F.col("_delay") == 0))
             .drop("_us", "_bucket", "_copy", "_part", "_delay", "_time"))

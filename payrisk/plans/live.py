@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payrisk import config
 from payrisk.functions import temporal
-from payrisk.operators import entities, explain, profiles, trees, velocity, verdicts, views
+from payrisk.operators import entities, explain, profiles, travel, trees, velocity, verdicts, views
 from payrisk.operators.dedupe import asc_nulls_last, keep_first
 from payrisk.plans.history import distinct_history
 from payrisk.session import job_folder, materialize
@@ -128,6 +128,18 @@ def travel_distance_flags(spark: SparkSession, root: str) -> DataFrame:
         "transaction_id", "lat", "lon", "distance_from_center", "is_impossible_travel")
 
 
+def card_holder_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Card holders linked through any chain of shared devices and addresses, late payments included."""
+    rows = redelivery_dedupe(spark, root).select("user_id", "amount", "device_id", "ip_address")
+    return entities.holder_rings(materialize(rows.where(F.col("user_id").isNotNull()), "ring-payments"))
+
+
+def consecutive_travel_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Speed from each payment's predecessor by the same holder, late payments included."""
+    rows = redelivery_dedupe(spark, root).select("transaction_id", "user_id", "event_time", "lat", "lon")
+    return travel.travel_speed(materialize(rows, "travel-payments"))
+
+
 def shared_device_users(spark: SparkSession, root: str) -> DataFrame:
     return entities.shared_entity(scoring_input(spark, root), "device_id")
 
