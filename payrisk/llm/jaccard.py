@@ -23,8 +23,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.components import connected_components
 from payrisk.llm.shingles import mix, shingle_set, text_shingles
+from payrisk.operators.components import connected_components
 from payrisk.session import materialize, ship_package
 
 #: Link when 100 * intersection >= PERCENT * union.
@@ -307,6 +307,6 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     stay = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id"))
             .agg(F.count("*").alias("kept_rows")))
     found = docs.join(stay, docs["doc_id"].cast("long") == stay["kept_id"])
-    single = found.where("kept_rows = 1").select(docs["*"])
-    repeated = found.where("kept_rows > 1").select(docs["*"]).dropDuplicates(["doc_id"])
+    single = found.where(stay["kept_rows"] == 1).select(docs["*"])
+    repeated = found.where(stay["kept_rows"] > 1).select(docs["*"]).dropDuplicates(["doc_id"])
     return single.union(repeated).union(docs.where("doc_id is null"))

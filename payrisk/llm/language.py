@@ -110,11 +110,11 @@ def _margins(weights: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return margins, sizes
 
 
-def _floors(log_rates: np.ndarray, texts: list[str]) -> np.ndarray:
+def _floors(log_rates: np.ndarray, texts: list[str], least: int = LEAST_TEXTS) -> np.ndarray:
     """Least mean log rate of a language's texts, by power of two of their number of grams.
 
     Measured on the first grams of the texts given, by quantiles, so that stray ones don't move it.
-    Lengths that too few texts reach take the floor of the next shorter one.
+    Lengths that fewer than ``least`` texts reach take the floor of the next shorter one, if there is one.
     """
     grams, counts = _grams(*utf8_buffers(pa.array(texts, pa.string())))
     upto = np.concatenate([[0], np.cumsum(log_rates[grams], dtype=np.float64)])
@@ -122,7 +122,7 @@ def _floors(log_rates: np.ndarray, texts: list[str]) -> np.ndarray:
     floors = np.full(LENGTHS, -np.inf)
     for power in range(LENGTHS):
         own = starts[counts >= 1 << power]
-        if len(own) < LEAST_TEXTS:
+        if len(own) < least:
             floors[power:] = floors[power - 1] if power else -np.inf
             break
         low, median = np.quantile((upto[own + (1 << power)] - upto[own]) / (1 << power), [0.01, 0.5])
@@ -175,40 +175,45 @@ def fit_language(rows: DataFrame, text: str = "text", label: str = "lang", per_c
     reliability = np.clip(np.log((right + 0.01) / (1.01 - right)), 0.1, 5)
     typical = float(np.median(np.abs(margins))) or 1.0
     log_rates = np.log((1 - UNSEEN) * rates + UNSEEN / rates.shape[1]).astype(np.float32)
-    floors = np.stack([_floors(log_rates[k], [t for (t, _), y, h in zip(sample, truth, held) if y == k and h])
-                       for k in range(len(languages))])
+    by_language = [[i for i in range(len(sample)) if truth[i] == k] for k in range(len(languages))]
+    floors = np.stack([_floors(log_rates[k], [sample[i][0] for i in own if held[i]]) for k, own in enumerate(by_language)])
+    rare = np.isinf(floors[:, 0])
+    for k in np.flatnonzero(rare):  # measured on all its texts, which is strict, so no stricter than for other languages
+        measured = _floors(log_rates[k], [sample[i][0] for i in by_language[k]], least=1)
+        floors[k] = np.minimum(measured, floors[~rare].min(0)) if not rare.all() else measured
     return LanguageModel(languages, codes, np.concatenate([weights, log_rates.T], 1),
                          reliability / reliability.sum() * codes.shape[1], 3 / typical, floors)
 
 
 def predict_language(model: LanguageModel, text: Column, ambiguous_below: float = 0.6) -> Column:
-    """Struct of ``lang``, ``score`` (0 to 1) and ``ambiguous`` for each text.
+    """Struct of ``lang``, ``score`` (0 to 1), ``ambiguous`` and ``familiar`` for each text.
 
-    A text that is null, has no letter or is in none of the languages is ``und`` with score 0.  ``ambiguous``
+    A text that is null or has no letter is ``und`` with score 0.  ``ambiguous``
     says that the best language holds less than ``ambiguous_below`` of the
-    share of the two best.
+    share of the two best; ``familiar`` that the text looks like one in some language of the model, not just
+    more like one than like another.
     """
 
-    @F.arrow_udf("struct<lang string, score double, ambiguous boolean>")
+    @F.arrow_udf("struct<lang string, score double, ambiguous boolean, familiar boolean>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*model.languages, UNDETERMINED], object)
         for texts in batches:
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if not model.languages:
                 best, score, close = np.zeros(len(texts), int), np.zeros(len(texts)), np.ones(len(texts), bool)
-                known = lettered
+                lettered = familiar = np.zeros(len(texts), bool)
             else:
                 margins, sizes = _margins(model.weights, texts)
                 bits = model.codes.shape[1]
-                known = lettered & _familiar(model, margins[:, bits:], sizes)
+                familiar = lettered & _familiar(model, margins[:, bits:], sizes)
                 shares = _decode(model, margins[:, :bits])
                 best = shares.argmax(1)
                 top = np.sort(shares, 1)[:, -2:]
                 score, close = top[:, -1], top[:, -1] < ambiguous_below * top.sum(1)
-            best = np.where(known, best, len(model.languages))
+            best = np.where(lettered, best, len(model.languages))
             yield pa.StructArray.from_arrays(
-                [pa.array(names[best], pa.string()), pa.array(np.where(known, score, 0.0), pa.float64()),
-                 pa.array(close | ~known)], ["lang", "score", "ambiguous"])
+                [pa.array(names[best], pa.string()), pa.array(np.where(lettered, score, 0.0), pa.float64()),
+                 pa.array(close | ~lettered), pa.array(familiar)], ["lang", "score", "ambiguous", "familiar"])
 
     return predict(text)
 
@@ -226,4 +231,4 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel, text: str = "text")
     Rows go whose text is null, has no letter or is in none of the model's languages.
     """
     ship_package(docs.sparkSession)
-    return docs.where(predict_language(model, F.col(text))["lang"] != UNDETERMINED)
+    return docs.where(predict_language(model, F.col(text))["familiar"])

@@ -217,7 +217,7 @@ def segment(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str
         pieces = load_pieces(path)
         for texts, seeds in batches:
             keys, parts = seeds.to_numpy(zero_copy_only=False).view(np.uint64), []
-            for first, last in text_slices(utf8_buffers(texts)[1], 1 << 23):
+            for first, last in text_slices(utf8_buffers(texts)[1], 1 << 20):
                 part = texts[first:last].to_pylist()
                 parts += [None if t is None else i for t, i in
                           zip(part, sample_pieces(pieces, part, mix(keys[first:last]), sharpness))]

@@ -126,10 +126,10 @@ class _Stream:
                 self.ready += out
                 return True
 
-    def until(self, mark: bytes) -> bytes | None:
-        """Bytes up to ``mark``, which is skipped; None if the archive ends first."""
-        while (at := self.ready.find(mark)) < 0:
-            if not self.more():
+    def until(self, mark: bytes, within: int | None = None) -> bytes | None:
+        """Bytes up to ``mark``, which is skipped; None if the archive or the next ``within`` bytes end first."""
+        while (at := self.ready.find(mark, 0, within)) < 0:
+            if within is not None and len(self.ready) >= within or not self.more():
                 return None
         found, self.ready = self.ready[:at], self.ready[at + len(mark):]
         return found
@@ -144,18 +144,42 @@ class _Stream:
             yield piece
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header lines by lower-case name; the first line is no field, odd ones are skipped."""
+    lines = (line.split(":", 1) for line in head.decode(errors="replace").lstrip().split("\r\n")[1:])
+    return {line[0].strip().lower(): line[1].strip() for line in lines if len(line) == 2}
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.isdecimal() else None
+
+
+def _hex_digest(text: str | None) -> str | None:
+    """A SHA-1 header value in hex, whether it was in base 32 or hex; None for other digests."""
+    kind, _, value = (text or "").partition(":")
+    if kind.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
 def _record_chunks(stream: _Stream) -> Iterator[tuple]:
+    """Rows of all records.  The payload of an HTTP message is its body, that of other records their whole block."""
     while (head := stream.until(b"\r\n\r\n")) is not None:
-        fields = dict(line.split(": ", 1) for line in head.decode().lstrip().split("\r\n")[1:])
-        http = stream.until(b"\r\n\r\n")
-        follows = int(fields["Content-Length"]) - len(http) - 4
-        number = {k: int(fields[k]) if k in fields else None for k in ("X-Page-ID", "X-Refers-To-Page-ID")}
-        known = (fields["WARC-Record-ID"].strip("<>"), number["X-Page-ID"], fields.get("WARC-Target-URI"),
-                 fields["WARC-Type"], number["X-Refers-To-Page-ID"])
-        if fields["WARC-Type"] == "revisit":
-            size = int(dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"])
-            digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-            yield (*known, 0, 0, size, digest, True, b"")
+        if not head.strip():
+            continue
+        fields = _fields(head)
+        follows = int(fields["content-length"])
+        http = None
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            http = stream.until(b"\r\n\r\n", within=follows)
+            follows -= len(http) + 4 if http is not None else 0
+        known = (fields.get("warc-record-id", "").strip("<>"), _number(fields.get("x-page-id")), fields.get("warc-target-uri"),
+                 fields["warc-type"], _number(fields.get("x-refers-to-page-id")))
+        if fields["warc-type"] == "revisit":
+            for _ in stream.take(follows):
+                pass
+            size = _number(_fields(http or b"").get("content-length"))
+            yield (*known, 0, 0, size, _hex_digest(fields.get("warc-payload-digest")), True, b"")
         elif not follows:
             yield (*known, 0, 0, 0, hashlib.sha1().hexdigest(), True, b"")
         else:
@@ -173,7 +197,8 @@ def read_archives(archives: DataFrame, folder: str, with_data: bool = True) -> D
     A record has one row a chunk, numbered from 0.  ``payload_bytes`` and
     ``payload_digest`` cover the payload up to that chunk's end, so the row marked
     ``last`` has those of the whole; a revisit has one row with what its headers say.  ``data`` is
-    null unless asked for.
+    null unless asked for.  Archives from elsewhere, with records of any type, are read too; ``page_id``
+    and ``refers_to`` are null there.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from payrisk.llm import (components, embeddings, jaccard, language, licenses, packing, queries, search, segmentation,
+from payrisk.llm import (embeddings, jaccard, language, licenses, packing, queries, search, segmentation,
                          token_counts, toxicity, warc)
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "san", "du", "ve", "or") for b in ("ra", "n", "ti", "sol", "be", "x")]
@@ -71,13 +71,6 @@ def test_one_of_each_group_stays_with_its_columns(docs):
     assert sorted(i for i in ids if i is not None) == [0, 12, 13, 15, 16, 17, 18, 19, 20] and ids.count(None) == 1
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
-    got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r["node"]: r["component"] for r in got} == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100)}
-    assert len(got) == 81
-
-
 def test_packed_pieces_rebuild_every_document(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs).toPandas()
