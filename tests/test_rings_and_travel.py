@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from payrisk.operators.components import connected_components
 from payrisk.operators.entities import holder_rings
 from payrisk.operators.travel import travel_speed
 from payrisk.operators.velocity import trailing_velocity
@@ -90,3 +91,10 @@ def test_trailing_sums_keep_cents_next_to_extreme_amounts(spark):
     got = [r["amount_sum_1h"] for r in trailing_velocity(df).orderBy("timestamp").collect()]
     assert got[:5] == [1.0, 1e17 + 1, 1e17, 0.3, 0.45]
     assert math.isnan(got[5]) and math.isnan(got[6])
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r["node"]: r["component"] for r in got} == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100)}
+    assert len(got) == 81
