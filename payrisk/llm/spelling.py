@@ -44,7 +44,7 @@ def pairs_one_edit_apart(words: list[str], length: int, low: int, high: int) ->
     """
     shared = [0] + [len(commonprefix(pair)) for pair in zip(words, words[1:])]
     for i, word in enumerate(words):
-        end, far = len(word), 2
+        end, padded = len(word), f"\0{word}\0\0\0\0"
         rows = [(1, 0, 1)] * (end + 3)  # as far as the next word agrees with this one
         common, j = end, i + 1
         while j < len(words):
@@ -53,20 +53,24 @@ def pairs_one_edit_apart(words: list[str], length: int, low: int, high: int) ->
             if common < low:
                 break
             before, at, after = rows[depth]
-            while depth < len(other) and min(before, at, after) < far:
-                letter = other[depth]
-                before = min(before + (depth < 1 or depth > end or letter != word[depth - 1]), at + 1)
-                at = min(at + (depth >= end or letter != word[depth]), after + 1, before + 1)
-                after = min(after + (depth + 1 >= end or letter != word[depth + 1]), at + 1)
+            for letter in other[depth:end + 2]:
+                # Replace a letter, or skip one of either word.
+                kept, skipped = before + (letter != padded[depth]), at + 1
+                before = kept if kept < skipped else skipped
+                kept, skipped = at + (letter != padded[depth + 1]), (after if after < before else before) + 1
+                at = kept if kept < skipped else skipped
+                kept, skipped = after + (letter != padded[depth + 2]), at + 1
+                after = kept if kept < skipped else skipped
                 depth += 1
                 rows[depth] = before, at, after
-            if min(before, at, after) >= far:
-                j = bisect_left(words, other[:depth - 1] + chr(ord(other[depth - 1]) + 1), j + 1)
-                continue
-            gap = end - len(other)
-            if abs(gap) < far and (before, at, after)[gap + 1] < far and min(end, len(other)) == length and common < high:
-                yield i, j
-            j += 1
+                if before > 1 and at > 1 and after > 1:
+                    j = bisect_left(words, other[:depth - 1] + chr(ord(letter) + 1), j + 1)
+                    break
+            else:
+                gap = end - len(other)
+                if -1 <= gap <= 1 and rows[depth][gap + 1] < 2 and min(end, len(other)) == length and common < high:
+                    yield i, j
+                j += 1
 
 
 def _near_pairs(groups: DataFrame) -> DataFrame:
