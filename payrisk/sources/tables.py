@@ -79,12 +79,26 @@ MODEL_META_SCHEMA = T.StructType([
     T.StructField("feature_names", T.ArrayType(T.StringType())),
 ])
 
+NOTIFICATIONS_SCHEMA = T.StructType([
+    T.StructField("topic_partition", T.IntegerType()), T.StructField("topic_offset", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()), T.StructField("transaction_id", T.StringType()),
+    T.StructField("user_id", T.LongType()), T.StructField("timestamp", T.StringType()),
+    T.StructField("ready", T.BooleanType()),
+])
+
+CACHE_SCHEMA = T.StructType([
+    T.StructField("cache_key", T.StringType()), T.StructField("stored_at", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])
+
 SCHEMAS = {
     "tx_messages": MESSAGES_SCHEMA,
     "tx_history": HISTORY_SCHEMA,
     "card_records": CARD_SCHEMA,
     "uploads": UPLOAD_SCHEMA,
     "feedback_labels": FEEDBACK_SCHEMA,
+    "tx_notifications": NOTIFICATIONS_SCHEMA,
+    "payload_cache": CACHE_SCHEMA,
     "tree_model": TREE_SCHEMA,
     "model_meta": MODEL_META_SCHEMA,
 }

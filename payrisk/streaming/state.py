@@ -64,8 +64,9 @@ def make_trailing_velocity(lateness_us: int, lag_us: int = 0, evict_idle: bool =
                                 "amount": pdf["amount"].astype("float64"),
                                 "arr": _to_us(pdf["arrival_ts"]),
                                 "payload": pdf["payload"].astype(object)})
-        everything = pd.concat([old, new], ignore_index=True).sort_values(
-            ["t", "transaction_id"], kind="mergesort")
+        # A payment comes again when an earlier copy of it was read later; that copy counts.
+        everything = (pd.concat([old, new], ignore_index=True).sort_values("arr", kind="mergesort")
+                      .drop_duplicates("transaction_id").sort_values(["t", "transaction_id"], kind="mergesort"))
         if not new.empty:
             lo_t, hi_t = new["t"].min(), new["t"].max()
             affected = everything[(everything["t"] >= lo_t) & (everything["t"] < hi_t + DAY_US)]

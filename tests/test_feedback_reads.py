@@ -11,9 +11,13 @@ from payrisk.sources import tables
 from tests.conftest import data_dir
 
 
+def refuse(constant):
+    raise ValueError(f"{constant} is not valid JSON")
+
+
 def expand_in_python(text):
     try:
-        obj = json.loads(text) if text is not None else None
+        obj = json.loads(text, parse_constant=refuse) if text is not None else None
     except ValueError:
         obj = None
     out = {c: None for c in fb.SNAPSHOT_OUTPUT}
