@@ -207,3 +207,18 @@ def test_exact_neighbours_match_brute_force(spark):
         got = sorted(dist[me, by_rank[q]] for q in r.neighbours)
         want = sorted(np.sort(dist[me])[1:6])
         assert got == pytest.approx(want)
+
+
+def test_exact_neighbours_among_copies(spark):
+    # Made-up points, half of them copies of one point, over several cells.
+    pts = np.concatenate([np.zeros((40, 3)), np.random.default_rng(4).normal(size=(40, 3))])
+    df = spark.createDataFrame([(f"x{i:02d}", [float(v) for v in p]) for i, p in enumerate(pts)], "id string, x array<double>")
+    ranked = smote._rank_by_projection(df, [1.0, 0.0, 0.0])
+    by_rank = {r.rank: int(r.id[1:]) for r in ranked.select("rank", "id").collect()}
+    dist = np.linalg.norm(pts[:, None, :] - pts[None, :, :], axis=2)
+    found = smote.exact_neighbours(ranked, 4, 80, window=5).collect()
+    assert len(found) == 80
+    for r in found:
+        me = by_rank[r.rank]
+        assert r.rank not in r.neighbours and len(set(r.neighbours)) == 4
+        assert [dist[me, by_rank[q]] for q in r.neighbours] == pytest.approx(np.sort(np.delete(dist[me], me))[:4])
