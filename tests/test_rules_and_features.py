@@ -104,3 +104,21 @@ def test_running_totals_cross_day_buckets(spark):
     assert [out[f"t{i}"].running_count for i in range(4)] == [1, 2, 3, 4]
     assert out["t3"].running_amount == 10.0
     assert out["z"].running_count == 5 and out["z"].running_amount == 20.0
+
+
+def test_trailing_velocity_sorts_only_what_a_day_can_see(spark):
+    start = dt.datetime(2025, 3, 1)
+    # Minutes around the edges of days and spans; a row without amount, one without time.
+    minutes = [0, 1, 59, 60, 61, 700, 1379, 1380, 1381, 1439, 1440, 1441, 1499, 1500, 2819, 2820, 2880, 4320]
+    rows = [(f"t{m}", 1, start + dt.timedelta(minutes=m), None if m == 700 else float(m + 1), "kept") for m in minutes]
+    df = spark.createDataFrame([*rows, ("none", 1, None, 5.0, "kept")],
+                               "transaction_id string, user_id long, timestamp timestamp, amount double, note string")
+    for spans, bucket in ((velocity.DEFAULT_SPANS, 86_400), ({"1h": 3_600, "24h": 86_400, "5h": 18_000}, 36_000)):
+        out = {r.transaction_id: r for r in velocity.trailing_velocity(df, spans, bucket_seconds=bucket).collect()}
+        assert len(out) == len(rows) + 1 and {r.note for r in out.values()} == {"kept"}
+        for tid, _, at, _, _ in rows:
+            for name, seconds in spans.items():
+                inside = [a for _, _, t, a, _ in rows if at - dt.timedelta(seconds=seconds) < t <= at]
+                known = [a for a in inside if a is not None]
+                assert out[tid][f"tx_count_{name}"] == len(inside)
+                assert out[tid][f"amount_sum_{name}"] == (sum(known) if known else None)
