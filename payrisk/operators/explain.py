@@ -16,14 +16,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.operators.trees import Ensemble, Tree
 from payrisk.session import ship_package
 
 EXPLANATION_SCHEMA = ("transaction_id string, feature string, value double, shap double, "
-                      "base_value double")
+                      "base_value double, rank int")
 
 
 def leaf_paths(tree: Tree):
@@ -101,7 +101,10 @@ def shap_values(ens: Ensemble, x: np.ndarray) -> np.ndarray:
 
 def explain(df: DataFrame, ens: Ensemble, id_col: str = "transaction_id",
             features: list[str] | None = None) -> DataFrame:
-    """One row per (transaction, feature): input value, Shapley value, base value."""
+    """One row per (transaction, feature): input value, Shapley value, base value, rank.
+
+    ``rank`` 1 is the transaction's largest absolute contribution; ties go to the feature listed first.
+    """
     names = features or ens.feature_names
     spark = df.sparkSession
     ship_package(spark)
@@ -114,28 +117,20 @@ def explain(df: DataFrame, ens: Ensemble, id_col: str = "transaction_id",
             x = pdf[names].astype("float64").to_numpy()
             phi = shap_values(model, x)
             k = len(names)
+            ranks = np.argsort(np.argsort(-np.abs(phi), axis=1, kind="stable"), axis=1) + 1
             yield pd.DataFrame({
                 "transaction_id": np.repeat(pdf[id_col].to_numpy(), k),
                 "feature": np.tile(np.asarray(names, dtype=object), len(pdf)),
                 "value": x.reshape(-1),
                 "shap": phi.reshape(-1),
                 "base_value": np.full(len(pdf) * k, base),
+                "rank": ranks.reshape(-1).astype(np.int32),
             })
 
     return df.select(id_col, *names).mapInPandas(run, EXPLANATION_SCHEMA)
 
 
-def top_contributions(explanations: DataFrame, feature_order: list[str], k: int = 6,
-                      id_col: str = "transaction_id") -> DataFrame:
-    """The ``k`` features with the largest absolute contribution per transaction.
-
-    Ties go to the feature listed first in ``feature_order``.  Each
-    transaction has one row per model feature, so the window per transaction
-    is small and bounded.
-    """
-    pos = F.array_position(F.array(*[F.lit(f) for f in feature_order]), F.col("feature"))
-    w = Window.partitionBy(id_col).orderBy(F.abs("shap").desc(), pos)
-    return (explanations.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select(id_col, F.col("rank").cast("int").alias("rank"),
-                    F.col("feature").alias("name"), "value", "shap"))
+def top_contributions(explanations: DataFrame, k: int = 6, id_col: str = "transaction_id") -> DataFrame:
+    """The ``k`` features with the largest absolute contribution per transaction, by the rank they were explained with."""
+    return (explanations.where(F.col("rank") <= k)
+            .select(id_col, "rank", F.col("feature").alias("name"), "value", "shap"))

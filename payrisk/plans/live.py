@@ -282,14 +282,16 @@ def tree_model_nodes(spark: SparkSession, root: str) -> DataFrame:
     return trees.node_table(tables.tree_model(spark, root), tables.model_meta(spark, root))
 
 
+def ranked_explanations(spark: SparkSession, root: str) -> DataFrame:
+    return explain.explain(serving_rows(spark, root), stored_ensemble(spark, root))
+
+
 def shap_explanations(spark: SparkSession, root: str) -> DataFrame:
-    ens = stored_ensemble(spark, root)
-    return explain.explain(serving_rows(spark, root), ens)
+    return ranked_explanations(spark, root).drop("rank")
 
 
 def top_contributions(spark: SparkSession, root: str) -> DataFrame:
-    ens = stored_ensemble(spark, root)
-    return explain.top_contributions(shap_explanations(spark, root), ens.feature_names)
+    return explain.top_contributions(ranked_explanations(spark, root))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.

@@ -85,6 +85,21 @@ def test_shap_matches_brute_force_and_adds_up():
         assert phi[r, 3] == 0.0
 
 
+def test_top_contributions_are_ranked_without_a_shuffle(spark):
+    ens = small_ensemble()
+    names = ens.feature_names
+    x = np.random.default_rng(8).uniform(-1, 3, size=(20, 4))
+    df = spark.createDataFrame([(f"t{i}", *map(float, row)) for i, row in enumerate(x)],
+                               ["transaction_id", *names])
+    top = explain.top_contributions(explain.explain(df, ens), k=3)
+    assert "Exchange" not in top._jdf.queryExecution().executedPlan().toString()
+    got = {(r.transaction_id, r["rank"]): (r.name, r.shap) for r in top.collect()}
+    assert len(got) == 60
+    for i, phi in enumerate(explain.shap_values(ens, x)):
+        best = sorted(range(4), key=lambda f: (-abs(phi[f]), f))[:3]
+        assert [got[f"t{i}", k] for k in (1, 2, 3)] == [(names[f], pytest.approx(phi[f])) for f in best]
+
+
 def test_expression_numpy_and_plain_scorers_agree(spark):
     root = data_dir("sf0.01")
     ens = live.stored_ensemble(spark, root)
