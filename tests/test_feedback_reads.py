@@ -1,5 +1,6 @@
 """Feedback snapshot expansion and training-set assembly against plain-Python versions."""
 
+import datetime as dt
 import json
 import math
 
@@ -78,3 +79,26 @@ def test_snapshot_expansion_of_irregular_texts(spark):
                 assert g is not None and math.isnan(g), (i, c, g)
             else:
                 assert g == v, (i, c, g, v)
+
+
+def test_snapshot_is_parsed_once_for_all_columns(spark):
+    df = spark.createDataFrame([("t", 1.0, 0, '{"hour_sin": 0.5}', None)],  # made up for the test
+                               "transaction_id string, amount double, target_fraud int, features_json string, scored_at timestamp")
+    expanded = fb.expand_snapshot(df)
+    plan = expanded._jdf.queryExecution().optimizedPlan().toString()
+    # The validity check, the usual keys and, for irregular texts, the map of all keys.
+    assert 1 <= plan.count("from_json(") <= 3
+    assert expanded.first()["hour_sin"] == 0.5
+
+
+def test_training_rows_are_merged_once_for_all_features(spark, tmp_path):
+    # One made-up payment in each source.
+    when = dt.datetime(2025, 6, 15, tzinfo=dt.timezone.utc)
+    made_up = {"tx_history": {"transaction_id": "h", "user_id": 1, "amount": 5.0, "timestamp": when, "target_fraud": 0},
+               "feedback_labels": {"id": 1, "transaction_id": "f", "amount": 7.0, "is_fraud": 1, "scored_at": when}}
+    for name, row in made_up.items():
+        schema = tables.SCHEMAS[name]
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).write.parquet(tables.table_path(str(tmp_path), name))
+    split = training.split_rows(spark, str(tmp_path))
+    assert not [f for f in split.inputFiles() if "tx_history" in f or "feedback_labels" in f]
+    assert {(r.transaction_id, r.amount, r.position, r.split) for r in split.collect()} == {("h", 5.0, 1, "train"), ("f", 7.0, 2, "test")}
